@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (courts, caseloads, crosswalk, biographies) hold a few
+# thousand rows.  Anything up to this many rows is shipped to every executor;
+# a larger side falls back to a shuffled sort-merge join.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``row_limit`` rows, else ``df``.
+
+    Counting stops after ``row_limit + 1`` rows, so the check costs one short
+    job over a small table and never scans a large one to the end.
+    """
+    if df.limit(row_limit + 1).count() <= row_limit:
+        return F.broadcast(df)
+    return df
