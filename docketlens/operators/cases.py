@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.functions import cases as fc
-from docketlens.functions.dates import with_parsed_dates
+from docketlens.functions.dates import strict_date, strict_timestamp, with_parsed_dates
 
 # Index columns that come from the case document itself (the rest are court
 # attributes joined on afterwards).
@@ -115,14 +115,15 @@ def case_features(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def version_key() -> Column:
-    """Order of versions of one case: parsed download time, then a content hash.
+    """Order of versions of one case: parsed download time, then content.
 
-    A null or unparseable stamp ranks lowest.  The hash of the feature columns
-    breaks ties between differing copies the same way wherever the rule is
-    applied (batch index, merges, streams, flattening), so they all agree.
+    A null or unparseable stamp ranks lowest.  Copies downloaded at the same
+    time are ordered by their feature values, column by column (nulls lowest),
+    so every place that applies the rule (batch index, merges, streams,
+    flattening) keeps the same copy.
     """
     return F.struct(F.col("download_timestamp").alias("ts"),
-                    F.xxhash64(*[F.col(c) for c in CASE_FEATURE_COLUMNS]).alias("h"))
+                    *[F.col(c) for c in CASE_FEATURE_COLUMNS if c not in ("ucid", "download_timestamp")])
 
 
 def latest_versions(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -158,3 +159,20 @@ def latest_documents(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     carried = [f"raw_{c}" for c in columns]
     best = latest_versions(case_features(docs, carry=columns), ["ucid", *carried])
     return best.select("ucid", *[F.col(f"raw_{c}").alias(c) for c in columns])
+
+
+# Stored index columns held as text that ``parse_dates_strict`` types again.
+STORED_DATE_COLUMNS = {"filing_date": "date", "terminating_date": "date",
+                       "first_entry_date": "date", "last_entry_date": "date",
+                       "download_timestamp": "timestamp"}
+
+
+def parse_dates_strict(index_text: DataFrame) -> DataFrame:
+    """Type the stored index's date texts again; any value that does not parse fails.
+
+    Nulls stay null.  Used when reading an index kept as text, where a bad
+    value means the file is damaged and must not be silently dropped.
+    """
+    return index_text.select("ucid", *[
+        (strict_date if kind == "date" else strict_timestamp)(F.col(name)).alias(name)
+        for name, kind in STORED_DATE_COLUMNS.items()])

@@ -81,7 +81,9 @@ doc_features AS (
     CASE WHEN regexp_extract(nature_suit, '^\\s*(\\S+)', 1) SIMILAR TO '[0-9]+'
       THEN TRY_CAST(regexp_extract(nature_suit, '^\\s*(\\S+)', 1) AS INTEGER) END
       AS nature_suit_code,
-    download_timestamp AS raw_download_timestamp
+    ({lenient_date_sql('terminating_date')} IS NOT NULL
+     OR COALESCE(list_contains(case_flags, 'CLOSED'), FALSE)) AS is_closed,
+    download_timestamp AS raw_download_timestamp, docket AS raw_docket, parties AS raw_parties
   FROM case_docs
 )"""
 
@@ -106,15 +108,19 @@ _GLOBAL_INDEX = f"""{_DOC_FEATURES},
 {_COURT_DIM},
 latest AS (
   SELECT * FROM doc_features
-  QUALIFY row_number() OVER (PARTITION BY ucid ORDER BY download_timestamp DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY ucid ORDER BY download_timestamp DESC NULLS LAST,
+    court DESC NULLS LAST, case_type DESC NULLS LAST, filing_date DESC NULLS LAST,
+    terminating_date DESC NULLS LAST, nature_suit DESC NULLS LAST, case_flags DESC NULLS LAST,
+    case_name DESC NULLS LAST, judge DESC NULLS LAST, first_entry_date DESC NULLS LAST,
+    last_entry_date DESC NULLS LAST, num_entries DESC, has_pro_se_party DESC,
+    num_defendants DESC, num_plaintiffs DESC, num_parties DESC,
+    nature_suit_code DESC NULLS LAST, is_closed DESC) = 1
 ),
 global_index AS (
   SELECT l.ucid, l.court, l.case_type, l.filing_date, l.terminating_date, l.download_timestamp,
     l.nature_suit, l.case_flags, l.case_name, l.judge, l.first_entry_date, l.last_entry_date,
     l.num_entries, l.has_pro_se_party, l.num_defendants, l.num_plaintiffs, l.num_parties,
-    l.nature_suit_code,
-    (l.terminating_date IS NOT NULL OR COALESCE(list_contains(l.case_flags, 'CLOSED'), FALSE))
-      AS is_closed,
+    l.nature_suit_code, l.is_closed,
     c.court_name, c.circuit, c.district, c.pending_cases_civil, c.pending_cases_criminal
   FROM latest l LEFT JOIN court_dim c ON c.court = l.court
 )"""
@@ -282,29 +288,19 @@ SELECT nid, 6 AS slot, court_type_6, court_name_6, party_of_appointing_president
   {lenient_date_sql('commission_date_6')} FROM judge_bios)
 WHERE court_type IS NOT NULL"""
 
-DOCKET_ENTRIES_SQL = f"""WITH {_DOC_FEATURES},
-latest_docs AS (
-  SELECT c.ucid, c.docket FROM case_docs c
-  QUALIFY row_number() OVER (PARTITION BY c.ucid
-    ORDER BY {lenient_ts_sql('c.download_timestamp')} DESC NULLS LAST) = 1
-)
+DOCKET_ENTRIES_SQL = f"""WITH {_GLOBAL_INDEX}
 SELECT ucid, CAST(i - 1 AS INTEGER) AS entry_pos,
-  {lenient_date_sql('docket[i].date_filed')} AS date_filed, docket[i].ind AS ind,
-  docket[i].docket_text AS docket_text
-FROM latest_docs, range(1, COALESCE(len(docket), 0) + 1) AS r(i)"""
-
-PARTY_ROWS_SQL = f"""
-WITH latest_docs AS (
-  SELECT c.ucid, c.parties FROM case_docs c
-  QUALIFY row_number() OVER (PARTITION BY c.ucid
-    ORDER BY {lenient_ts_sql('c.download_timestamp')} DESC NULLS LAST) = 1
-)
-SELECT ucid, CAST(i - 1 AS INTEGER) AS party_pos, parties[i].name AS name,
-  parties[i].party_type AS party_type,
-  CAST(COALESCE(len(parties[i].counsel), 0) AS INTEGER) AS num_counsel,
-  COALESCE(parties[i].name IS NOT NULL AND len(list_filter(parties[i].counsel,
-    lambda c: lower(c.name) = lower(parties[i].name))) > 0, FALSE) AS own_counsel
-FROM latest_docs, range(1, COALESCE(len(parties), 0) + 1) AS r(i)"""
+  {lenient_date_sql('raw_docket[i].date_filed')} AS date_filed, raw_docket[i].ind AS ind,
+  raw_docket[i].docket_text AS docket_text
+FROM latest, range(1, COALESCE(len(raw_docket), 0) + 1) AS r(i)"""
+
+PARTY_ROWS_SQL = f"""WITH {_GLOBAL_INDEX}
+SELECT ucid, CAST(i - 1 AS INTEGER) AS party_pos, raw_parties[i].name AS name,
+  raw_parties[i].party_type AS party_type,
+  CAST(COALESCE(len(raw_parties[i].counsel), 0) AS INTEGER) AS num_counsel,
+  COALESCE(raw_parties[i].name IS NOT NULL AND len(list_filter(raw_parties[i].counsel,
+    lambda c: lower(c.name) = lower(raw_parties[i].name))) > 0, FALSE) AS own_counsel
+FROM latest, range(1, COALESCE(len(raw_parties), 0) + 1) AS r(i)"""
 
 CASE_COUNTS_BY_COURT_YEAR_SQL = f"""WITH {_GLOBAL_INDEX}
 SELECT court, CAST(year(filing_date) AS INTEGER) AS filing_year, case_type,
