@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketlens.functions.dates import lenient_date
-
 # The flag that marks a closed case; matched as a whole element, case-sensitive.
 CLOSED_FLAG = "CLOSED"
 
@@ -20,16 +18,6 @@ def _len(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("bigint")
 
 
-def first_entry_date(docket: Column) -> Column:
-    """Filing date of the first docket entry by position."""
-    return lenient_date(F.try_element_at(docket, F.lit(1)).getField("date_filed"))
-
-
-def last_entry_date(docket: Column) -> Column:
-    """Filing date of the last docket entry by position (not the latest date)."""
-    return lenient_date(F.try_element_at(docket, F.lit(-1)).getField("date_filed"))
-
-
 def entry_count(docket: Column) -> Column:
     """Number of docket entries, 0 for a null docket."""
     return _len(docket)

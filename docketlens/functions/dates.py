@@ -158,20 +158,65 @@ def iso_date(c: Column) -> Column:
                                            F.lit(0).cast("decimal(8,6)"))).cast("date")
 
 
-def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]]) -> DataFrame:
+def parts_timestamp_sql(parts: str) -> str:
+    """``parts_timestamp`` as Spark SQL text over the array column named ``parts``.
+
+    Handing the optimizer one parsed expression costs a single call from
+    Python, where building it node by node costs hundreds.
+    """
+    def text(i: int) -> str:
+        return f"{parts}[{i - 1}]"
+
+    def num(i: int) -> str:
+        return f"try_cast({text(i)} AS INT)"
+
+    def by_shape(*values: str) -> str:
+        groups = (1, 4, 7, 10, 13, 16)
+        whens = " ".join(f"WHEN {text(g)} != '' THEN {v}" for g, v in zip(groups, values))
+        return f"(CASE {whens} END)"
+
+    names = ", ".join(f"'{m}'" for m in MONTH_NAMES)
+    shorts = ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS)
+    month_name = (f"coalesce(nullif(array_position(array({names}), lower({text(10)})), 0), "
+                  f"nullif(array_position(array({shorts}), lower({text(10)})), 0))")
+    short_year = (f"(CASE WHEN {num(18)} >= {TWO_DIGIT_CENTURY_PIVOT} THEN {num(18)} + 1900 "
+                  f"ELSE {num(18)} + 2000 END)")
+    year = by_shape(num(1), num(6), num(7), num(12), num(13), short_year)
+    month = by_shape(num(2), num(4), num(8), f"CAST({month_name} AS INT)", num(14), num(16))
+    day = by_shape(num(3), num(5), num(9), num(11), num(15), num(17))
+    clock = (f"coalesce({num(19)}, 0), coalesce({num(20)}, 0), "
+             f"coalesce(try_cast(concat({text(21)}, '.', {text(22)}, '0') AS DECIMAL(8,6)), "
+             f"CAST(0 AS DECIMAL(8,6)))")
+    return (f"CASE WHEN {year} BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN coalesce("
+            f"try_make_timestamp_ntz({year}, {month}, {day}, {clock}), "
+            f"CASE WHEN {text(4)} != '' THEN try_make_timestamp_ntz({num(6)}, {num(5)}, "
+            f"{num(4)}, {clock}) END) END")
+
+
+def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
+                      strict: bool = False) -> DataFrame:
     """Add or replace columns parsed leniently from text.
 
     ``specs`` maps an output name to ``(text column, "date" | "timestamp")``.
-    The texts are split in one projection and typed in the next one.
+    The texts are split in one projection and typed in the next one.  With
+    ``strict`` a non-null text that does not parse stops the job.
     """
-    staged_names = {name: f"__parts_{name}" for name in specs}
-    staged = df.select("*", *[date_parts(text).alias(staged_names[name])
-                              for name, (text, _) in specs.items()])
+    staged_names = {name: f"__parts_{i}" for i, name in enumerate(specs)}
+    text_names = {name: f"__text_{i}" for i, name in enumerate(specs)}
+    staged = df.select("*", *[text.alias(text_names[name]) for name, (text, _) in specs.items()])
+    staged = staged.select("*", *[date_parts(F.col(text_names[name])).alias(staged_names[name])
+                                  for name in specs])
 
     def typed(name: str) -> Column:
-        kind = specs[name][1]
-        build = parts_date if kind == "date" else parts_timestamp
-        return build(F.col(staged_names[name])).alias(name)
+        value = F.expr(parts_timestamp_sql(f"`{staged_names[name]}`"))
+        if specs[name][1] == "date":
+            value = F.to_date(value)
+        if strict:
+            raw = F.col(text_names[name])
+            value = F.when(raw.isNull() | value.isNotNull(), value).otherwise(F.raise_error(
+                F.concat(F.lit(f"unparseable {specs[name][1]} in {name}: '"), raw, F.lit("'")))
+                .cast("date" if specs[name][1] == "date" else "timestamp_ntz"))
+        return value.alias(name)
 
     out = [typed(c) if c in specs else F.col(c) for c in df.columns]
     out += [typed(name) for name in specs if name not in df.columns]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.functions import cases as fc
-from docketlens.functions.dates import strict_date, strict_timestamp, with_parsed_dates
+from docketlens.functions.dates import with_parsed_dates
 
 # Index columns that come from the case document itself (the rest are court
 # attributes joined on afterwards).
@@ -23,24 +23,30 @@ CASE_FEATURE_COLUMNS = [c for c in schemas.GLOBAL_INDEX_COLUMNS
 _VERSION = "_version"
 
 
+# Only the entry dates are read from the docket (``docket.date_filed`` lets the
+# Parquet scan skip the entry texts).
+_ENTRY_DATES = "docket.date_filed"
+
+
 def _first_date_text() -> Column:
-    return F.try_element_at(F.col("docket"), F.lit(1)).getField("date_filed")
+    return F.try_element_at(F.col(_ENTRY_DATES), F.lit(1))
 
 
 def _last_date_text() -> Column:
-    return F.try_element_at(F.col("docket"), F.lit(-1)).getField("date_filed")
+    return F.try_element_at(F.col(_ENTRY_DATES), F.lit(-1))
 
 
 def docket_date_bounds(docs: DataFrame) -> DataFrame:
     return with_parsed_dates(
-        docs.select("ucid", "download_timestamp", "docket"),
-        {"first_entry_date": (_first_date_text(), "date"),
-         "last_entry_date": (_last_date_text(), "date")}).drop("docket")
+        docs.select("ucid", "download_timestamp", _first_date_text().alias("first_entry_date"),
+                    _last_date_text().alias("last_entry_date")),
+        {"first_entry_date": (F.col("first_entry_date"), "date"),
+         "last_entry_date": (F.col("last_entry_date"), "date")})
 
 
 def docket_entry_count(docs: DataFrame) -> DataFrame:
     return docs.select("ucid", "download_timestamp",
-                       fc.entry_count(F.col("docket")).alias("num_entries"))
+                       fc.entry_count(F.col(_ENTRY_DATES)).alias("num_entries"))
 
 
 def pro_se_flag(docs: DataFrame) -> DataFrame:
@@ -88,13 +94,13 @@ def case_features(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     ``carry`` names raw document columns kept alongside as ``raw_<name>``.
     """
-    docket, parties = F.col("docket"), F.col("parties")
+    parties = F.col("parties")
     base = docs.select(
         "ucid", "court", "case_type", "filing_date", "terminating_date", "download_timestamp",
         "nature_suit", "case_flags", "case_name", "judge",
         _first_date_text().alias("first_entry_date"),
         _last_date_text().alias("last_entry_date"),
-        fc.entry_count(docket).alias("num_entries"),
+        fc.entry_count(F.col(_ENTRY_DATES)).alias("num_entries"),
         fc.has_pro_se_party(parties).alias("has_pro_se_party"),
         fc.party_type_count(parties, "defendant").alias("num_defendants"),
         fc.party_type_count(parties, "plaintiff").alias("num_plaintiffs"),
@@ -173,6 +179,7 @@ def parse_dates_strict(index_text: DataFrame) -> DataFrame:
     Nulls stay null.  Used when reading an index kept as text, where a bad
     value means the file is damaged and must not be silently dropped.
     """
-    return index_text.select("ucid", *[
-        (strict_date if kind == "date" else strict_timestamp)(F.col(name)).alias(name)
-        for name, kind in STORED_DATE_COLUMNS.items()])
+    typed = with_parsed_dates(
+        index_text.select("ucid", *STORED_DATE_COLUMNS),
+        {name: (F.col(name), kind) for name, kind in STORED_DATE_COLUMNS.items()}, strict=True)
+    return typed.select("ucid", *STORED_DATE_COLUMNS)

@@ -2,7 +2,8 @@
 
 CSV has no nested or typed columns, so writers turn arrays into JSON text and
 dates into ISO text, and readers take every field as text, then cast by name
-to the declared type (an explicit CSV schema would bind by position).
+to the declared type (an explicit CSV schema would bind by position).  A null
+is written as an empty field and empty text as ``""``, so both survive.
 """
 
 from __future__ import annotations
@@ -12,12 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketlens import schemas
-from docketlens.functions.dates import strict_date, strict_timestamp, trim_white_space
+from docketlens.functions.dates import trim_white_space, with_parsed_dates
 
 CORRUPT_RECORD = "_corrupt_record"
 # Text form of timestamps in CSV files.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "quoteAll": "true"}
+_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read-side null marker that never occurs in text, so that only fields with no
+# value at all (not even quotes) read as null.
+_NO_NULL_MARKER = "\u0000"
+
+
+def _with_corrupt_record(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with the corrupt-record column (``add`` would change it in place)."""
+    return T.StructType(schema.fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
 
 
 def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None = None,
@@ -32,7 +42,7 @@ def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType |
     schema = T.StructType(schemas.CASE_DOC.fields + list((extra_fields or T.StructType()).fields))
     reader = spark.read.option("multiLine", multiline)
     if corrupt_records:
-        schema = schema.add(CORRUPT_RECORD, T.StringType())
+        schema = _with_corrupt_record(schema)
         docs = (reader.option("mode", "PERMISSIVE")
                 .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
                 .schema(schema).json(path))
@@ -47,7 +57,7 @@ def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType |
 
 def corrupt_case_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The documents ``read_case_json`` sets aside: unreadable or missing a required field."""
-    schema = schemas.CASE_DOC.add(CORRUPT_RECORD, T.StringType())
+    schema = _with_corrupt_record(schemas.CASE_DOC)
     docs = (spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT_RECORD).schema(schema).json(path))
     missing = F.lit(False)
@@ -86,10 +96,6 @@ def _from_text(text: Column, dtype: T.DataType) -> Column:
         return text
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
         return F.from_json(text, dtype)
-    if isinstance(dtype, T.DateType):
-        return strict_date(text)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return strict_timestamp(text)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
         # Integers exported through floating point read as "1394.0".
         return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast(dtype)).otherwise(
@@ -102,12 +108,20 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     Empty fields are null; a value that does not fit its type stops the job.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    # Only unquoted empty fields are null; a quoted "" is empty text.
+    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
+           .option("nullValue", _NO_NULL_MARKER).csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return raw.select(*[_from_text(F.col(f.name), f.dataType).alias(f.name)
-                        for f in schema.fields])
+    dated = {f.name: (F.col(f.name), "date" if isinstance(f.dataType, T.DateType)
+                      else "timestamp")
+             for f in schema.fields
+             if isinstance(f.dataType, (T.DateType, T.TimestampNTZType, T.TimestampType))}
+    typed = with_parsed_dates(raw.select(*schema.fieldNames()), dated, strict=True)
+    return typed.select(*[(F.col(f.name) if f.name in dated else
+                           _from_text(F.col(f.name), f.dataType)).alias(f.name)
+                          for f in schema.fields])
 
 
 def read_case_index_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _mentions(spark, rows):
 def test_keep_first_does_not_depend_on_partitioning(spark):
     rows = [(9, "c", "SJ1", "Magistrate Judge", "assigned_judge", "header_metadata"),
             (3, "c", "SJ2", "District Judge", "assigned_judge", "header_metadata"),
-            (5, "c", "SJ1", "District Judge", "text_match", "line_entry"),
+            (10, "c", "SJ1", "District Judge", "text_match", "line_entry"),
             (1, "d", None, "District Judge", "text_match", "line_entry"),
             (2, "d", None, "District Judge", "text_match", "line_entry"),
             (4, "e", "SJ3", None, "text_match", "line_entry"),

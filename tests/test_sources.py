@@ -63,6 +63,7 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     files.write_csv(index, path)
     back = files.read_case_index_csv(spark, path)
     assert back.schema == index.schema
+    # Nulls and empty text (case_name "") both come back as they were.
     assert sorted(back.collect()) == sorted(index.collect())
 
 
@@ -86,6 +87,8 @@ def test_json_fails_on_malformed_unless_captured(spark, scratch):
     kept = files.read_case_json(spark, folder, corrupt_records=True)
     assert [r.ucid for r in kept.collect()] == ["aaxd;;1:16-cv-1"]
     assert files.corrupt_case_json(spark, folder).count() == 1
+    # Capturing corrupt records must leave the declared document schema as it was.
+    assert files.CORRUPT_RECORD not in schemas.CASE_DOC.fieldNames()
 
 
 def test_json_fails_without_required_fields(spark, scratch):
