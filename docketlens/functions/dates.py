@@ -12,12 +12,13 @@ accepts, after trimming white space, a date in the first fitting shape of
 
 optionally followed by a time ``H:mm:ss`` after a space or ``T``, with up to six
 fraction digits.  Impossible calendar days or times, years outside 1678-2261,
-empty text and anything else give null.  One pattern holds all shapes; one
-regular-expression pass splits a text into its fields (``date_parts``), and a
-second projection builds the typed value from plain array lookups
-(``parts_timestamp``).  ``with_parsed_dates`` lays the two out as separate
-projections so that the split runs once per value and the generated code
-stays small; all of it stays inside the JVM.
+empty text and anything else give null.  One pattern holds all shapes, and
+one regular-expression pass rewrites a text into its fields in a fixed order
+(year, month, day, time), whichever shape matched (``date_parts``).
+``with_parsed_dates`` then types the fields in one narrow projection and
+builds the value in the next, so each field is computed once per value and
+the generated code stays small enough for the JIT compiler; all of it stays
+inside the JVM.
 
 ``strict_*`` use the same shapes but stop the job on a non-null value that does
 not parse, for re-typing stored text that must be valid.
@@ -52,26 +53,40 @@ _DATE_SHAPES = (r"(\d{4})-(\d{1,2})-(\d{1,2})"
                 r"|(\d{1,2})/(\d{1,2})/(\d{2})")
 _TIME_SUFFIX = r"(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?"
 DATE_PATTERN = "^(?:" + _DATE_SHAPES + ")" + _TIME_SUFFIX + "$"
-_GROUPS = 22
-_FIELDS = "|".join(f"${i}" for i in range(1, _GROUPS + 1))
+# The fields ``date_parts`` returns, as replacement groups of DATE_PATTERN.
+# Groups of shapes that did not match are empty, so concatenating the groups
+# that hold the same field across shapes leaves the one that matched.
+_FIELD_GROUPS = {
+    "year": (1, 6, 7, 12, 13),       # four-digit year
+    "short_year": (18,),             # two-digit year
+    "month": (2, 4, 8, 14, 16),      # month number (month-first for a/b/yyyy)
+    "month_name": (10,),
+    "day": (3, 5, 9, 11, 15, 17),
+    "slash": (4,),                   # set when a/b/yyyy matched (day-first fallback)
+    "hour": (19,), "minute": (20,), "second": (21,), "fraction": (22,),
+}
+FIELDS = list(_FIELD_GROUPS)
+_REPLACEMENT = "|".join("".join(f"${g}" for g in groups) for groups in _FIELD_GROUPS.values())
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+# The characters Java's ``\s`` matches: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def trim_white_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def date_parts(c: Column) -> Column:
-    """Split a date text into the 22 capture groups of ``DATE_PATTERN``.
+    """Split a date text into the text fields named by ``FIELDS``, in that order.
 
-    Null when the text has none of the accepted shapes.  Groups of the shapes
-    that did not match are empty.  Keeping this as its own column lets the
-    typed value be built from plain array lookups (see ``parts_timestamp``).
+    Null when the text has none of the accepted shapes; fields the matched
+    shape lacks are empty.
     """
     text = trim_white_space(c)
     return F.when(text.rlike(DATE_PATTERN),
-                  F.split(F.regexp_replace(text, DATE_PATTERN, _FIELDS), r"\|"))
+                  F.split(F.regexp_replace(text, DATE_PATTERN, _REPLACEMENT), r"\|"))
 
 
 def _month_number(name: Column) -> Column:
@@ -81,41 +96,59 @@ def _month_number(name: Column) -> Column:
     return F.when(full > 0, full).when(short > 0, short).cast("int")
 
 
-def parts_timestamp(parts: Column) -> Column:
-    """The ``timestamp_ntz`` a ``date_parts`` array stands for, or null.
+# The typed fields ``parts_fields`` returns.
+TYPED_FIELDS = ("year", "month", "day", "swap", "hour", "minute", "second")
+
 
-    Year, month and day are each picked from the groups of the shape that
-    matched, then one calendar check builds the value; ``a/b/yyyy`` falls back
-    to day-first when month-first is not a real date.
+def parts_fields(parts: Column) -> dict[str, Column]:
+    """Typed calendar fields of a ``date_parts`` array.
+
+    ``year`` resolves a two-digit year, ``month`` a month name, ``swap`` is
+    true for the a/b/yyyy shape and the clock fields default to midnight.
+    """
+    def text(name: str) -> Column:
+        return parts.getItem(FIELDS.index(name))
+
+    def num(name: str) -> Column:
+        # The pattern admits only ASCII digits here, so a non-empty field
+        # always casts; testing for empty avoids a failed cast per value.
+        field = text(name)
+        return F.when(field != F.lit(""), field.cast("int"))
+
+    short_year = num("short_year")
+    return {
+        "year": F.coalesce(num("year"),
+                           F.when(short_year >= TWO_DIGIT_CENTURY_PIVOT, short_year + 1900)
+                           .otherwise(short_year + 2000)),
+        "month": F.coalesce(num("month"), _month_number(text("month_name"))),
+        "day": num("day"),
+        "swap": text("slash") != F.lit(""),
+        "hour": F.coalesce(num("hour"), F.lit(0)),
+        "minute": F.coalesce(num("minute"), F.lit(0)),
+        "second": F.coalesce(
+            F.when(text("second") != F.lit(""),
+                   F.concat(text("second"), F.lit("."), text("fraction"), F.lit("0"))
+                   .cast("decimal(8,6)")),
+            F.lit(0).cast("decimal(8,6)")),
+    }
+
+
+def fields_timestamp(f: dict[str, Column]) -> Column:
+    """The ``timestamp_ntz`` typed fields stand for, or null.
+
+    One calendar check builds the value; a/b/yyyy falls back to day-first
+    when month-first is not a real date.
     """
-    def text(i: int) -> Column:
-        return parts.getItem(i - 1)
-
-    def num(i: int) -> Column:
-        return text(i).try_cast("int")
-
-    def has(i: int) -> Column:
-        return text(i) != F.lit("")
-
-    def by_shape(iso, slash, year_first, named, compact, short) -> Column:
-        return (F.when(has(1), iso).when(has(4), slash).when(has(7), year_first)
-                .when(has(10), named).when(has(13), compact).when(has(16), short))
-
-    short_year = num(18)
-    year = by_shape(num(1), num(6), num(7), num(12), num(13),
-                    F.when(short_year >= TWO_DIGIT_CENTURY_PIVOT, short_year + 1900)
-                    .otherwise(short_year + 2000))
-    month = by_shape(num(2), num(4), num(8), _month_number(text(10)), num(14), num(16))
-    day = by_shape(num(3), num(5), num(9), num(11), num(15), num(17))
-    hours = F.coalesce(num(19), F.lit(0))
-    minutes = F.coalesce(num(20), F.lit(0))
-    seconds = F.coalesce(F.concat(text(21), F.lit("."), text(22), F.lit("0"))
-                         .try_cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)"))
+    clock = (f["hour"], f["minute"], f["second"])
     parsed = F.coalesce(
-        F.try_make_timestamp_ntz(year, month, day, hours, minutes, seconds),
-        F.when(has(4), F.try_make_timestamp_ntz(num(6), num(5), num(4), hours, minutes,
-                                                seconds)))
-    return F.when(year.between(MIN_YEAR, MAX_YEAR), parsed)
+        F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], *clock),
+        F.when(f["swap"], F.try_make_timestamp_ntz(f["year"], f["day"], f["month"], *clock)))
+    return F.when(f["year"].between(MIN_YEAR, MAX_YEAR), parsed)
+
+
+def parts_timestamp(parts: Column) -> Column:
+    """The ``timestamp_ntz`` a ``date_parts`` array stands for, or null."""
+    return fields_timestamp(parts_fields(parts))
 
 
 def parts_date(parts: Column) -> Column:
@@ -134,9 +167,13 @@ def lenient_date(c: Column) -> Column:
 
 
 def _strict(c: Column, parsed: Column, what: str) -> Column:
-    return F.when(c.isNull(), parsed).otherwise(
-        F.coalesce(parsed, F.raise_error(
-            F.concat(F.lit(f"unparseable {what}: '"), c.cast("string"), F.lit("'")))))
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(F.raise_error(
+        F.concat(F.lit(f"unparseable {what}: '"), c.cast("string"), F.lit("'")))
+        .cast(parsed_type(what)))
+
+
+def parsed_type(kind: str) -> str:
+    return "date" if kind == "date" else "timestamp_ntz"
 
 
 def strict_timestamp(c: Column) -> Column:
@@ -158,66 +195,41 @@ def iso_date(c: Column) -> Column:
                                            F.lit(0).cast("decimal(8,6)"))).cast("date")
 
 
-def parts_timestamp_sql(parts: str) -> str:
-    """``parts_timestamp`` as Spark SQL text over the array column named ``parts``.
-
-    Handing the optimizer one parsed expression costs a single call from
-    Python, where building it node by node costs hundreds.
-    """
-    def text(i: int) -> str:
-        return f"{parts}[{i - 1}]"
-
-    def num(i: int) -> str:
-        return f"try_cast({text(i)} AS INT)"
-
-    def by_shape(*values: str) -> str:
-        groups = (1, 4, 7, 10, 13, 16)
-        whens = " ".join(f"WHEN {text(g)} != '' THEN {v}" for g, v in zip(groups, values))
-        return f"(CASE {whens} END)"
-
-    names = ", ".join(f"'{m}'" for m in MONTH_NAMES)
-    shorts = ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS)
-    month_name = (f"coalesce(nullif(array_position(array({names}), lower({text(10)})), 0), "
-                  f"nullif(array_position(array({shorts}), lower({text(10)})), 0))")
-    short_year = (f"(CASE WHEN {num(18)} >= {TWO_DIGIT_CENTURY_PIVOT} THEN {num(18)} + 1900 "
-                  f"ELSE {num(18)} + 2000 END)")
-    year = by_shape(num(1), num(6), num(7), num(12), num(13), short_year)
-    month = by_shape(num(2), num(4), num(8), f"CAST({month_name} AS INT)", num(14), num(16))
-    day = by_shape(num(3), num(5), num(9), num(11), num(15), num(17))
-    clock = (f"coalesce({num(19)}, 0), coalesce({num(20)}, 0), "
-             f"coalesce(try_cast(concat({text(21)}, '.', {text(22)}, '0') AS DECIMAL(8,6)), "
-             f"CAST(0 AS DECIMAL(8,6)))")
-    return (f"CASE WHEN {year} BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN coalesce("
-            f"try_make_timestamp_ntz({year}, {month}, {day}, {clock}), "
-            f"CASE WHEN {text(4)} != '' THEN try_make_timestamp_ntz({num(6)}, {num(5)}, "
-            f"{num(4)}, {clock}) END) END")
-
-
 def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
                       strict: bool = False) -> DataFrame:
     """Add or replace columns parsed leniently from text.
 
     ``specs`` maps an output name to ``(text column, "date" | "timestamp")``.
-    The texts are split in one projection and typed in the next one.  With
-    ``strict`` a non-null text that does not parse stops the job.
+    Three projections: the texts are split into fields, the fields typed, and
+    the values built, so each step runs once per value.  With ``strict`` a
+    non-null text that does not parse stops the job.
     """
-    staged_names = {name: f"__parts_{i}" for i, name in enumerate(specs)}
-    text_names = {name: f"__text_{i}" for i, name in enumerate(specs)}
-    staged = df.select("*", *[text.alias(text_names[name]) for name, (text, _) in specs.items()])
-    staged = staged.select("*", *[date_parts(F.col(text_names[name])).alias(staged_names[name])
-                                  for name in specs])
-
-    def typed(name: str) -> Column:
-        value = F.expr(parts_timestamp_sql(f"`{staged_names[name]}`"))
-        if specs[name][1] == "date":
-            value = F.to_date(value)
+    keys = {name: i for i, name in enumerate(specs)}
+
+    def staged(name: str, part: str) -> str:
+        return f"__{part}_{keys[name]}"
+
+    texts = df.select("*", *[text.alias(staged(name, "text"))
+                             for name, (text, _) in specs.items()])
+    split = texts.select("*", *[date_parts(F.col(staged(name, "text"))).alias(staged(name, "parts"))
+                                for name in specs])
+    typed_fields = split.select("*", *[
+        value.alias(staged(name, field))
+        for name in specs
+        for field, value in parts_fields(F.col(staged(name, "parts"))).items()])
+
+    def value(name: str) -> Column:
+        built = fields_timestamp({field: F.col(staged(name, field)) for field in TYPED_FIELDS})
+        kind = specs[name][1]
+        if kind == "date":
+            built = F.to_date(built)
         if strict:
-            raw = F.col(text_names[name])
-            value = F.when(raw.isNull() | value.isNotNull(), value).otherwise(F.raise_error(
-                F.concat(F.lit(f"unparseable {specs[name][1]} in {name}: '"), raw, F.lit("'")))
-                .cast("date" if specs[name][1] == "date" else "timestamp_ntz"))
-        return value.alias(name)
-
-    out = [typed(c) if c in specs else F.col(c) for c in df.columns]
-    out += [typed(name) for name in specs if name not in df.columns]
-    return staged.select(*out)
+            raw = F.col(staged(name, "text"))
+            built = F.when(raw.isNull() | built.isNotNull(), built).otherwise(F.raise_error(
+                F.concat(F.lit(f"unparseable {kind} in {name}: '"), raw, F.lit("'")))
+                .cast(parsed_type(kind)))
+        return built.alias(name)
+
+    out = [value(c) if c in specs else F.col(c) for c in df.columns]
+    out += [value(name) for name in specs if name not in df.columns]
+    return typed_fields.select(*out)

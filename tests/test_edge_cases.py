@@ -177,3 +177,77 @@ def test_commission_picks_highest_qualifying_slot(spark):
     for ucid in "def":
         assert got[ucid].fjc_position_used is None and got[ucid].fjc_first_name is None
         assert got[ucid].fjc_nid is not None
+
+
+def _rule_timestamp(text):
+    """The date rule written plainly in Python, to check the Spark expression against."""
+    import re
+    from docketlens.functions.dates import (DATE_PATTERN, MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
+                                            MONTH_NAMES, TWO_DIGIT_CENTURY_PIVOT)
+    if text is None:
+        return None
+    m = re.fullmatch(DATE_PATTERN, text.strip(" \t\n\x0b\f\r"), re.ASCII)
+    if not m:
+        return None
+    g = [None] + list(m.groups())
+    swap = None
+    if g[1]:
+        y, mo, d = int(g[1]), int(g[2]), int(g[3])
+    elif g[4]:
+        y, mo, d = int(g[6]), int(g[4]), int(g[5])
+        swap = (y, int(g[5]), int(g[4]))
+    elif g[7]:
+        y, mo, d = int(g[7]), int(g[8]), int(g[9])
+    elif g[10]:
+        name = g[10].lower()
+        mo = (MONTH_NAMES.index(name) + 1 if name in MONTH_NAMES else
+              MONTH_ABBREVIATIONS.index(name) + 1 if name in MONTH_ABBREVIATIONS else None)
+        y, d = int(g[12]), int(g[11])
+    elif g[13]:
+        y, mo, d = int(g[13]), int(g[14]), int(g[15])
+    else:
+        short = int(g[18])
+        y, mo, d = short + (1900 if short >= TWO_DIGIT_CENTURY_PIVOT else 2000), int(g[16]), int(g[17])
+    if not MIN_YEAR <= y <= MAX_YEAR:
+        return None
+    clock = (int(g[19] or 0), int(g[20] or 0), int(g[21] or 0), int((g[22] or "").ljust(6, "0")))
+    for year, month, day in [(y, mo, d)] + ([swap] if swap else []):
+        try:
+            return dt.datetime(year, month, day, *clock)
+        except (TypeError, ValueError):
+            continue
+    return None
+
+
+def test_lenient_parse_matches_rule_on_generated_texts(spark):
+    import random
+    rng = random.Random(7)
+    months = ["January", "feb", "MARCH", "Sep", "sept", "Foo", "dec"]
+
+    def num(lo, hi, width=None):
+        v = rng.randint(lo, hi)
+        return str(v).zfill(width) if width else str(v)
+
+    shapes = [
+        lambda: f"{num(1600, 2300)}-{num(0, 13)}-{num(0, 32)}",
+        lambda: f"{num(0, 31)}/{num(0, 31)}/{num(1600, 2300)}",
+        lambda: f"{num(1600, 2300)}/{num(0, 13)}/{num(0, 32)}",
+        lambda: f"{rng.choice(months)} {num(0, 32)}, {num(1600, 2300)}",
+        lambda: f"{num(1600, 2300)}{num(0, 13, 2)}{num(0, 32, 2)}",
+        lambda: f"{num(0, 13)}/{num(0, 32)}/{num(0, 99, 2)}",
+        lambda: rng.choice(["", "junk", "--", "N/A", "2016-03", "2016-03-04x", "12345678901"]),
+    ]
+    clocks = ["", f" {num(0, 25)}:{num(0, 59, 2)}:{num(0, 59, 2)}",
+              f"T{num(0, 23)}:{num(0, 59, 2)}:{num(0, 59, 2)}.{num(0, 999999)}"]
+    pads = ["", " ", "\t", "\n "]
+    texts = [None]
+    for _ in range(3000):
+        texts.append(rng.choice(pads) + rng.choice(shapes)() + rng.choice(clocks) + rng.choice(pads))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = dict(with_parsed_dates(df, {"ts": (F.col("s"), "timestamp")})
+               .select("i", "ts").collect())
+    mismatches = [(t, got[i], _rule_timestamp(t)) for i, t in enumerate(texts)
+                  if got[i] != _rule_timestamp(t)]
+    assert not mismatches[:10]
+    parsed = sum(v is not None for v in got.values())
+    assert 0.2 * len(texts) < parsed < 0.9 * len(texts)
