@@ -1,6 +1,6 @@
 """Parsing of the mixed-format date texts found in crawled case documents.
 
-Crawled documents carry dates in many hand-typed shapes.  ``lenient_timestamp``
+Crawled documents carry dates in many hand-typed shapes.  ``with_parsed_dates``
 accepts, after trimming white space, a date in the first fitting shape of
 
 * ``yyyy-M-d``                (ISO; month and day take one or two digits)
@@ -20,8 +20,8 @@ builds the value in the next, so each field is computed once per value and
 the generated code stays small enough for the JIT compiler; all of it stays
 inside the JVM.
 
-``strict_*`` use the same shapes but stop the job on a non-null value that does
-not parse, for re-typing stored text that must be valid.
+With ``strict=True`` the same shapes apply but a non-null value that does
+not parse stops the job, for re-typing stored text that must be valid.
 """
 
 from __future__ import annotations
@@ -89,103 +89,67 @@ def date_parts(c: Column) -> Column:
                   F.split(F.regexp_replace(text, DATE_PATTERN, _REPLACEMENT), r"\|"))
 
 
-def _month_number(name: Column) -> Column:
-    lowered = F.lower(name)
-    full = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), lowered)
-    short = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), lowered)
-    return F.when(full > 0, full).when(short > 0, short).cast("int")
+def _sql_list(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
 
 
-# The typed fields ``parts_fields`` returns.
+# The typed fields ``with_parsed_dates`` builds from a ``date_parts`` array.
 TYPED_FIELDS = ("year", "month", "day", "swap", "hour", "minute", "second")
 
 
-def parts_fields(parts: Column) -> dict[str, Column]:
-    """Typed calendar fields of a ``date_parts`` array.
+def typed_fields_sql(parts: str) -> dict[str, str]:
+    """Spark SQL for the typed calendar fields of the ``date_parts`` column ``parts``.
 
     ``year`` resolves a two-digit year, ``month`` a month name, ``swap`` is
     true for the a/b/yyyy shape and the clock fields default to midnight.
+    Written as SQL text so that each field costs one call to build.
     """
-    def text(name: str) -> Column:
-        return parts.getItem(FIELDS.index(name))
+    def text(name: str) -> str:
+        return f"{parts}[{FIELDS.index(name)}]"
 
-    def num(name: str) -> Column:
+    def num(name: str) -> str:
         # The pattern admits only ASCII digits here, so a non-empty field
         # always casts; testing for empty avoids a failed cast per value.
-        field = text(name)
-        return F.when(field != F.lit(""), field.cast("int"))
+        return f"(CASE WHEN {text(name)} != '' THEN CAST({text(name)} AS INT) END)"
 
-    short_year = num("short_year")
+    short = num("short_year")
+    name = f"lower({text('month_name')})"
     return {
-        "year": F.coalesce(num("year"),
-                           F.when(short_year >= TWO_DIGIT_CENTURY_PIVOT, short_year + 1900)
-                           .otherwise(short_year + 2000)),
-        "month": F.coalesce(num("month"), _month_number(text("month_name"))),
+        "year": (f"coalesce({num('year')}, CASE WHEN {short} >= {TWO_DIGIT_CENTURY_PIVOT} "
+                 f"THEN {short} + 1900 ELSE {short} + 2000 END)"),
+        "month": (f"coalesce({num('month')}, CAST(coalesce("
+                  f"nullif(array_position(array({_sql_list(MONTH_NAMES)}), {name}), 0), "
+                  f"nullif(array_position(array({_sql_list(MONTH_ABBREVIATIONS)}), {name}), 0))"
+                  f" AS INT))"),
         "day": num("day"),
-        "swap": text("slash") != F.lit(""),
-        "hour": F.coalesce(num("hour"), F.lit(0)),
-        "minute": F.coalesce(num("minute"), F.lit(0)),
-        "second": F.coalesce(
-            F.when(text("second") != F.lit(""),
-                   F.concat(text("second"), F.lit("."), text("fraction"), F.lit("0"))
-                   .cast("decimal(8,6)")),
-            F.lit(0).cast("decimal(8,6)")),
+        "swap": f"{text('slash')} != ''",
+        "hour": f"coalesce({num('hour')}, 0)",
+        "minute": f"coalesce({num('minute')}, 0)",
+        "second": (f"coalesce(CASE WHEN {text('second')} != '' THEN CAST(concat("
+                   f"{text('second')}, '.', {text('fraction')}, '0') AS DECIMAL(8,6)) END, "
+                   f"CAST(0 AS DECIMAL(8,6)))"),
     }
 
 
-def fields_timestamp(f: dict[str, Column]) -> Column:
-    """The ``timestamp_ntz`` typed fields stand for, or null.
+def timestamp_sql(fields: dict[str, str]) -> str:
+    """Spark SQL for the ``timestamp_ntz`` that typed field columns stand for, or null.
 
     One calendar check builds the value; a/b/yyyy falls back to day-first
     when month-first is not a real date.
     """
-    clock = (f["hour"], f["minute"], f["second"])
-    parsed = F.coalesce(
-        F.try_make_timestamp_ntz(f["year"], f["month"], f["day"], *clock),
-        F.when(f["swap"], F.try_make_timestamp_ntz(f["year"], f["day"], f["month"], *clock)))
-    return F.when(f["year"].between(MIN_YEAR, MAX_YEAR), parsed)
-
-
-def parts_timestamp(parts: Column) -> Column:
-    """The ``timestamp_ntz`` a ``date_parts`` array stands for, or null."""
-    return fields_timestamp(parts_fields(parts))
-
-
-def parts_date(parts: Column) -> Column:
-    """The date a ``date_parts`` array stands for (time of day dropped), or null."""
-    return F.to_date(parts_timestamp(parts))
-
-
-def lenient_timestamp(c: Column) -> Column:
-    """Parse mixed-format text to ``timestamp_ntz``; null when nothing fits."""
-    return parts_timestamp(date_parts(c))
-
-
-def lenient_date(c: Column) -> Column:
-    """Parse mixed-format text to a date (any time of day is dropped)."""
-    return F.to_date(lenient_timestamp(c))
-
-
-def _strict(c: Column, parsed: Column, what: str) -> Column:
-    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(F.raise_error(
-        F.concat(F.lit(f"unparseable {what}: '"), c.cast("string"), F.lit("'")))
-        .cast(parsed_type(what)))
+    y, mo, d = fields["year"], fields["month"], fields["day"]
+    clock = f"{fields['hour']}, {fields['minute']}, {fields['second']}"
+    return (f"CASE WHEN {y} BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN coalesce("
+            f"try_make_timestamp_ntz({y}, {mo}, {d}, {clock}), "
+            f"CASE WHEN {fields['swap']} THEN try_make_timestamp_ntz({y}, {d}, {mo}, {clock}) END)"
+            f" END")
 
 
 def parsed_type(kind: str) -> str:
+    """The Spark type of a parsed ``"date"`` or ``"timestamp"``."""
     return "date" if kind == "date" else "timestamp_ntz"
 
 
-def strict_timestamp(c: Column) -> Column:
-    """Like ``lenient_timestamp`` but a non-null value that does not parse fails."""
-    return _strict(c, lenient_timestamp(c), "timestamp")
-
-
-def strict_date(c: Column) -> Column:
-    """Like ``lenient_date`` but a non-null value that does not parse fails."""
-    return _strict(c, lenient_date(c), "date")
-
-
 def iso_date(c: Column) -> Column:
     """A strict ISO ``yyyy-MM-dd`` calendar date, null for anything else."""
     def field(i: int) -> Column:
@@ -214,12 +178,13 @@ def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
     split = texts.select("*", *[date_parts(F.col(staged(name, "text"))).alias(staged(name, "parts"))
                                 for name in specs])
     typed_fields = split.select("*", *[
-        value.alias(staged(name, field))
+        F.expr(sql).alias(staged(name, field))
         for name in specs
-        for field, value in parts_fields(F.col(staged(name, "parts"))).items()])
+        for field, sql in typed_fields_sql(f"`{staged(name, 'parts')}`").items()])
 
     def value(name: str) -> Column:
-        built = fields_timestamp({field: F.col(staged(name, field)) for field in TYPED_FIELDS})
+        built = F.expr(timestamp_sql({field: f"`{staged(name, field)}`"
+                                      for field in TYPED_FIELDS}))
         kind = specs[name][1]
         if kind == "date":
             built = F.to_date(built)

@@ -45,7 +45,7 @@ def party_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_case_payload(spark: SparkSession, root: str) -> DataFrame:
     """Documents without docket, parties and crawler bookkeeping."""
-    return case_ops.drop_case_payload(DocketData(spark, root).docs)
+    return case_ops.drop_case_payload(DocketData(spark, root).docs_all)
 
 
 def nature_suit_code(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +144,7 @@ def case_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_case_versions(spark: SparkSession, root: str) -> DataFrame:
     """Cases crawled more than once: copies, distinct versions, latest download."""
-    return quality.duplicate_case_versions(DocketData(spark, root).docs)
+    return quality.duplicate_case_versions(DocketData(spark, root).docs_all)
 
 
 def case_counts_by_court_year(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,14 @@ class DocketData:
     # Input tables.
     @cached_property
     def docs(self) -> DataFrame:
+        """Case documents with their declared fields."""
         return tables.case_docs(self.spark, self.root)
 
+    @cached_property
+    def docs_all(self) -> DataFrame:
+        """Case documents with every stored field, undeclared ones included."""
+        return tables.case_docs(self.spark, self.root, extra_fields=True)
+
     @cached_property
     def mentions(self) -> DataFrame:
         return tables.judge_mentions(self.spark, self.root)

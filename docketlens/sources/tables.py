@@ -1,9 +1,11 @@
 """Readers for the docket tables stored as Parquet under one root folder.
 
 A table root holds one Parquet dataset per table, ``<root>/<name>.parquet``.
-Each reader selects the declared columns by name and casts them to their
-declared types, so column pruning and filter push-down reach the scan and a
-stored file with extra or reordered columns still reads the same way.
+Each reader hands the scan the table's declared schema, so columns bind by
+name (a stored file with extra or reordered columns reads the same way),
+column pruning and filter push-down reach the scan, and no job is spent
+inferring the schema from file footers.  Only ``case_docs`` with
+``extra_fields`` infers the stored schema, to pass undeclared fields through.
 """
 
 from __future__ import annotations
@@ -26,23 +28,36 @@ def _typed(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> Dat
     return df.select(*declared, *extra)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str,
+               schema: T.StructType | None = None) -> DataFrame:
+    """A stored table, read with ``schema`` when given (else the stored schema)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
-def case_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Crawled case documents, one per row; extra fields pass through."""
-    return _typed(read_table(spark, root, "case_docs"), schemas.CASE_DOC, keep_extra=True)
+def _declared(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    return read_table(spark, root, name, schema)
+
+
+def case_docs(spark: SparkSession, root: str, extra_fields: bool = False) -> DataFrame:
+    """Crawled case documents, one per row, with their declared fields.
+
+    With ``extra_fields`` the stored fields the schema does not declare pass
+    through after the declared ones.
+    """
+    if extra_fields:
+        return _typed(read_table(spark, root, "case_docs"), schemas.CASE_DOC, keep_extra=True)
+    return _declared(spark, root, "case_docs", schemas.CASE_DOC)
 
 
 def judge_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Judge mentions; ``line_no`` is the export's file order."""
-    return _typed(read_table(spark, root, "judge_mentions"), schemas.JUDGE_MENTION)
+    return _declared(spark, root, "judge_mentions", schemas.JUDGE_MENTION)
 
 
 def judge_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """The judge entity -> biography id map, exact repeats collapsed."""
-    return _typed(read_table(spark, root, "judge_crosswalk"), schemas.JUDGE_CROSSWALK).distinct()
+    return _declared(spark, root, "judge_crosswalk", schemas.JUDGE_CROSSWALK).distinct()
 
 
 def judge_bios(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +66,7 @@ def judge_bios(spark: SparkSession, root: str) -> DataFrame:
     The check is part of the plan (a window count over ``nid``), so any job
     that reads biographies fails when the table breaks the rule.
     """
-    bios = _typed(read_table(spark, root, "judge_bios"), schemas.JUDGE_BIO)
+    bios = _declared(spark, root, "judge_bios", schemas.JUDGE_BIO)
     return validate_unique_key(bios, "nid", "judge_bios")
 
 
@@ -66,15 +81,15 @@ def validate_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def court_directory(spark: SparkSession, root: str) -> DataFrame:
-    return _typed(read_table(spark, root, "court_directory"), schemas.COURT_DIRECTORY)
+    return _declared(spark, root, "court_directory", schemas.COURT_DIRECTORY)
 
 
 def pending_caseload(spark: SparkSession, root: str) -> DataFrame:
-    return _typed(read_table(spark, root, "pending_caseload"), schemas.PENDING_CASELOAD)
+    return _declared(spark, root, "pending_caseload", schemas.PENDING_CASELOAD)
 
 
 def study_scopes(spark: SparkSession, root: str) -> DataFrame:
-    return _typed(read_table(spark, root, "study_scopes"), schemas.STUDY_SCOPE)
+    return _declared(spark, root, "study_scopes", schemas.STUDY_SCOPE)
 
 
 def read_court_directory(directory: DataFrame) -> DataFrame:
