@@ -1,8 +1,15 @@
-"""The stored global index: full builds and merges of newly crawled documents."""
+"""The stored global index: full builds and merges of newly crawled documents.
+
+The stored index is split into hash buckets of ``ucid``
+(``pmod(xxhash64(ucid), buckets)``), one folder each.  A merge reads and
+rewrites only the buckets its batch has cases in, so its cost follows the
+batch, not the whole index; the other buckets are left as they are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.operators.cases import (CASE_FEATURE_COLUMNS, attach_courts, case_features,
@@ -11,8 +18,26 @@ from docketlens.plans.catalog import DocketData
 from docketlens.sources import files, store
 
 
+# The bucket column of the stored index, and the default number of buckets:
+# enough that one bucket of a very large index stays a few hundred MB.
+BUCKET_COLUMN = "index_bucket"
+DEFAULT_BUCKETS = 1024
+# Table property holding the number of buckets the index was written with.
+BUCKETS_PROPERTY = "buckets"
+
+
+def index_bucket(buckets: int) -> F.Column:
+    """The stored-index bucket of a case."""
+    return F.pmod(F.xxhash64("ucid"), F.lit(buckets)).cast("int")
+
+
+def _store(index: DataFrame, buckets: int) -> DataFrame:
+    return index.select(*schemas.GLOBAL_INDEX_COLUMNS, index_bucket(buckets).alias(BUCKET_COLUMN))
+
+
 def build_global_index(spark: SparkSession, root: str, out_path: str,
-                       case_json: str | None = None, corrupt_records: bool = False) -> DataFrame:
+                       case_json: str | None = None, corrupt_records: bool = False,
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Build the index from the tables under ``root`` and replace the stored one.
 
     With ``case_json`` the documents come from JSON files read with the
@@ -22,10 +47,15 @@ def build_global_index(spark: SparkSession, root: str, out_path: str,
     data = DocketData(spark, root)
     docs = (files.read_case_json(spark, case_json, corrupt_records=corrupt_records)
             if case_json else data.docs)
-    store.write_table(global_index(docs, data.court_dim), out_path)
+    _write_bucketed(global_index(docs, data.court_dim), out_path, buckets)
     return store.read_table(spark, out_path)
 
 
+def _write_bucketed(index: DataFrame, path: str, buckets: int) -> None:
+    store.write_table(_store(index, buckets), path, partition_by=BUCKET_COLUMN,
+                      properties={BUCKETS_PROPERTY: str(buckets)})
+
+
 def merge_documents(index: DataFrame, new_docs: DataFrame, court_dim: DataFrame) -> DataFrame:
     """The index after merging ``new_docs``: per case the latest version wins.
 
@@ -38,17 +68,36 @@ def merge_documents(index: DataFrame, new_docs: DataFrame, court_dim: DataFrame)
 
 
 def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFrame,
-                        court_dim: DataFrame) -> DataFrame:
+                        court_dim: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``new_docs`` into the stored index and commit the result atomically.
 
-    The new snapshot is written beside the old one and committed in one step,
-    so a stop part way leaves the previous index in place and a rerun of the
-    same batch gives the same index.  Returns the stored index.
+    Only the buckets that hold cases of ``new_docs`` are read, merged and
+    written again; the new bucket folders are written beside the old ones and
+    committed in one step, so a stop part way leaves the previous index in
+    place and a rerun of the same batch gives the same index.  ``buckets``
+    applies when the index is first written; later merges keep the stored
+    bucketing.  Returns the stored index.
     """
-    if store.table_exists(spark, index_path):
+    if not store.table_exists(spark, index_path):
+        fresh = attach_courts(latest_versions(case_features(new_docs)), court_dim)
+        _write_bucketed(fresh, index_path, buckets)
+        return store.read_table(spark, index_path)
+    if store.partition_column(spark, index_path) != BUCKET_COLUMN:
+        # An index stored whole (without buckets) is merged whole, once, and
+        # stored in buckets from then on.
         merged = merge_documents(store.read_table(spark, index_path), new_docs, court_dim)
-    else:
-        merged = attach_courts(latest_versions(case_features(new_docs)), court_dim)
-    store.write_table(merged.select(*schemas.GLOBAL_INDEX_COLUMNS), index_path)
+        _write_bucketed(merged, index_path, buckets)
+        return store.read_table(spark, index_path)
+    count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
+    incoming = case_features(new_docs)
+    # One row per touched bucket: at most ``count`` rows reach the driver.
+    touched = sorted(str(r[0]) for r in incoming.select(index_bucket(count)).distinct().collect())
+    if not touched:
+        return store.read_table(spark, index_path)
+    stored = store.read_table(spark, index_path, partitions=touched)
+    merged = attach_courts(latest_versions(
+        stored.select(*CASE_FEATURE_COLUMNS).unionByName(incoming.select(*CASE_FEATURE_COLUMNS))),
+        court_dim)
+    store.replace_partitions(_store(merged, count), index_path)
     return store.read_table(spark, index_path)
 

@@ -251,3 +251,33 @@ def test_lenient_parse_matches_rule_on_generated_texts(spark):
     assert not mismatches[:10]
     parsed = sum(v is not None for v in got.values())
     assert 0.2 * len(texts) < parsed < 0.9 * len(texts)
+
+
+def test_index_merge_rewrites_only_touched_buckets(spark, scratch):
+    import os
+    import tempfile
+    from docketlens.plans import index_store
+    from docketlens.sources import store
+    courts = spark.createDataFrame([], "court string, court_name string, circuit string, "
+                                   "district string, pending_cases_civil bigint, "
+                                   "pending_cases_criminal bigint")
+    os.makedirs(scratch, exist_ok=True)
+    path = tempfile.mkdtemp(prefix="index-", dir=scratch)
+    ids = [f"aaxd;;1:16-cv-{i}" for i in range(40)]
+    first = [_doc(u, download_timestamp="2020-01-01 00:00:00", case_name="v1") for u in ids]
+    # Stored whole first, as an index written before buckets were used.
+    store.write_table(case_ops.global_index(_docs(spark, first), courts), path)
+    index_store.upsert_global_index(spark, path, _docs(spark, first[:1]), courts, buckets=8)
+    assert store.partition_column(spark, path) == index_store.BUCKET_COLUMN
+    before = dict(p.rsplit("=", 1)[::-1] for p in store.snapshot_paths(spark, path))
+    newer = [_doc(ids[0], download_timestamp="2021-01-01 00:00:00", case_name="v2"),
+             _doc("aaxd;;1:16-cv-new", download_timestamp="2021-01-01 00:00:00", case_name="v2")]
+    merged = index_store.upsert_global_index(spark, path, _docs(spark, newer), courts)
+    names = dict((r.ucid, r.case_name) for r in merged.collect())
+    assert names == {**{u: "v1" for u in ids}, ids[0]: "v2", "aaxd;;1:16-cv-new": "v2"}
+    after = dict(p.rsplit("=", 1)[::-1] for p in store.snapshot_paths(spark, path))
+    touched = {str(r[0]) for r in _docs(spark, newer).select(index_store.index_bucket(8)).collect()}
+    assert {b for b in after if after[b] != before.get(b)} == touched
+    # Merging the same batch again changes nothing.
+    again = index_store.upsert_global_index(spark, path, _docs(spark, newer), courts)
+    assert sorted(again.collect()) == sorted(merged.collect())

@@ -57,6 +57,25 @@ def test_uncommitted_folder_is_invisible(spark, scratch):
     assert not store.table_exists(spark, path)
 
 
+def test_replace_partitions_rewrites_only_listed_values(spark, scratch):
+    path = _folder(scratch, "parted")
+    first = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 1), (4, "d", 2)],
+                                  "id int, v string, part int")
+    store.write_table(first, path, partition_by="part", properties={"kind": "test"})
+    assert store.partition_column(spark, path) == "part"
+    assert store.table_properties(spark, path) == {"kind": "test"}
+    store.replace_partitions(spark.createDataFrame([(5, "e", 1), (6, "f", 3)],
+                                                   "id int, v string, part int"), path)
+    assert sorted(store.read_table(spark, path).collect()) == [
+        (1, "a"), (2, "b"), (4, "d"), (5, "e"), (6, "f")]
+    assert sorted(store.read_table(spark, path, partitions=["1", "9"]).collect()) == [(5, "e")]
+    assert store.read_table(spark, path, partitions=["9"]).count() == 0
+    # Properties stay those of the full write.
+    assert store.table_properties(spark, path) == {"kind": "test"}
+    with pytest.raises(ValueError):
+        store.append_table(first, path)
+
+
 def test_csv_round_trip_keeps_values(spark, scratch):
     path = os.path.join(_folder(scratch, "csv"), "index")
     index = _index_rows(spark)
