@@ -89,9 +89,11 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
         _write_bucketed(merged, index_path, buckets)
         return store.read_table(spark, index_path)
     count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
+    # One row per touched bucket: at most ``count`` rows reach the driver.  Only
+    # the batch's ucid column is read for it.
+    touched = sorted(str(r[0]) for r in
+                     new_docs.select(index_bucket(count)).distinct().collect())
     incoming = case_features(new_docs)
-    # One row per touched bucket: at most ``count`` rows reach the driver.
-    touched = sorted(str(r[0]) for r in incoming.select(index_bucket(count)).distinct().collect())
     if not touched:
         return store.read_table(spark, index_path)
     stored = store.read_table(spark, index_path, partitions=touched)
