@@ -7,14 +7,11 @@ The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from docketlens.session import build_session  # noqa: E402
+from docketlens.session import build_session
 
 
 def data_dir() -> str:
