@@ -85,7 +85,8 @@ def _links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> D
     placed = related.join(sizes.withColumn("blocks", blocks), "component").withColumn("mine", mine)
     placed = placed.select("class", "doc_id", F.when(F.col("blocks") > 1, F.col("component")).alias("group"), F.when(F.col("blocks") > 1, pairs).otherwise(alone).alias("tasks"))
 
-    texts = docs.join(placed, docs["doc_id"].eqNullSafe(placed["doc_id"])).select("class", "group", "tasks", "text")
+    # A merge join at every size: the related classes grow with the table.
+    texts = docs.join(placed.hint("merge"), docs["doc_id"].eqNullSafe(placed["doc_id"])).select("class", "group", "tasks", "text")
     sets = texts.mapInArrow(lambda batches: _sets(batches, shingle), "class long, group long, tasks array<struct<low: long, high: long>>, shingles binary")
     dealt = sets.select("class", "group", F.explode("tasks").alias("task"), "shingles")
     return saved(dealt.groupBy("group", "task").applyInArrow(lambda table: _compare(table, percent), "u long, v long"))
