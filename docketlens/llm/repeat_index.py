@@ -17,7 +17,10 @@ one anchor form a context.  Contexts meet by anchor, in three steps:
    where an index finds the windows that recur in another context;
 3. each chunk marks its repeated windows and cuts the bytes they cover.
 
-Text that never recurs is not sent, and exact copies travel once.
+Text that never recurs is not sent, and exact copies travel once.  An anchor with
+very many contexts, such as a license line in otherwise different documents, would
+fill one task; there, hashes of the single windows are compared instead, each in a
+bucket of its own.
 """
 
 from __future__ import annotations
@@ -32,8 +35,10 @@ from docketlens.llm import arrays, chunks
 GRAM_BYTES = 50
 #: Bytes of contexts indexed at once; some sixty times as much memory is in use.
 INDEX_BYTES = 2 << 20
+#: Distinct contexts of one anchor up to which an index compares them.
+INDEXED_CONTEXTS = 2_000
 RESULT = "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>"
-_ELSEWHERE, _VARIED, _FIRST = 1, 2, 4
+_ELSEWHERE, _VARIED, _FIRST, _COMMON = 1, 2, 4, 8
 _CONTEXTS = pa.schema({"chunk": pa.int64(), "bucket": pa.int32(), "anchors": pa.binary(), "sizes": pa.binary(), "text": pa.binary()})
 
 
@@ -60,15 +65,15 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
         found = Contexts(table, length)
         told = chunks.split_replies(replies)
-        chosen = (told & _VARIED > 0) & (told & _FIRST > 0)
-        edges = chunks.slices(found.anchors, bits)
-        rows = []
-        for b, (i, j) in enumerate(zip(edges, edges[1:])):
-            picked = i + np.flatnonzero(chosen[i:j])
-            if len(picked):
-                sizes = found.ends[picked] - found.starts[picked]
-                text = found.data[arrays.ranges(found.starts[picked], sizes)]
-                rows.append((table["chunk"][0].as_py(), b, arrays.pack(found.anchors[picked]), sizes.astype(np.int32).tobytes(), text.tobytes()))
+        chunk, rows = table["chunk"][0].as_py(), []
+        indexed, common = _sent(told)
+        for b, picked in _by_bucket(found.anchors, indexed, bits):
+            sizes = found.ends[picked] - found.starts[picked]
+            text = found.data[arrays.ranges(found.starts[picked], sizes)]
+            rows.append((chunk, b, arrays.pack(found.anchors[picked]), sizes.astype(np.int32).tobytes(), text.tobytes()))
+        keys = np.unique(found.windows(common))
+        for b, picked in _by_bucket(keys, np.arange(len(keys)), bits):
+            rows.append((chunk, (1 << bits) + b, arrays.pack(keys[picked]), None, None))
         return chunks.blocks(rows, _CONTEXTS)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -77,11 +82,24 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     asked = chunked.groupBy("chunk").applyInArrow(ask, chunks.ASK)
     told = asked.groupBy("bucket").applyInArrow(_compare, chunks.REPLY)
     sent = chunked.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(send, "chunk long, bucket int, anchors binary, sizes binary, text binary")
-    matched = sent.groupBy("bucket").applyInArrow(lambda table: _index(table, length), chunks.REPLY)
+    matched = sent.groupBy("bucket").applyInArrow(lambda table: _match(table, length), chunks.REPLY)
     replies = told.withColumn("kind", F.lit("context")).union(matched.withColumn("kind", F.lit("window")))
     return chunked.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(cut, RESULT)
 
 
+def _sent(told: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts that a chunk sends to be indexed, and those whose windows it sends."""
+    first = (told & _VARIED > 0) & (told & _FIRST > 0)
+    common = told & _COMMON > 0
+    return np.flatnonzero(first & ~common), np.flatnonzero(first & common)
+
+
+def _by_bucket(keys: np.ndarray, chosen: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
+    """The chosen places of sorted keys, for each bucket that has any."""
+    edges = np.searchsorted(chosen, chunks.slices(keys, bits))
+    return [(b, chosen[i:j]) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+
+
 class Contexts:
     """The distinct contexts of some texts, in order of anchor and content.
 
@@ -90,8 +108,9 @@ class Contexts:
     """
 
     def __init__(self, table: pa.Table, length: int):
+        self.length = length
         self.data, self.offsets = arrays.text_bytes(table["text"])
-        prefix = arrays.byte_prefix(self.data)
+        self.prefix = prefix = arrays.byte_prefix(self.data)
         gram = min(GRAM_BYTES, length)
         grams = prefix.windows(gram)
         at, anchor = _anchors(grams, self.offsets, length, length - gram + 1)
@@ -110,6 +129,13 @@ class Contexts:
         self.starts, self.ends = self.at[order][fresh], self.until[order][fresh] + length
         self.counts = np.bincount(self.which, minlength=len(self.anchors))
 
+    def windows(self, chosen: np.ndarray) -> np.ndarray:
+        """The hashes of all windows of some distinct contexts."""
+        if not len(chosen):
+            return np.zeros(0, np.uint64)
+        places = arrays.ranges(self.starts[chosen], self.ends[chosen] - self.starts[chosen] - self.length + 1)
+        return self.prefix.spans(places, places + self.length)
+
 
 def _anchors(grams: np.ndarray, offsets: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each start of a whole window, and the position of the window's leftmost smallest gram."""
@@ -136,14 +162,31 @@ def _compare(asked: pa.Table) -> pa.Table:
     new_anchor = np.append(True, anchors[1:] != anchors[:-1])
     new = new_anchor | np.append(True, contents[1:] != contents[:-1])
     group = np.cumsum(new_anchor) - 1
-    varied = np.bincount(group, new)[group] > 1
+    variants = np.bincount(group, new)[group]
     told = np.empty(len(order), np.uint8)
-    told[order] = _ELSEWHERE * (~new | np.append(~new[1:], False)) + _VARIED * varied + _FIRST * new
+    told[order] = _ELSEWHERE * (~new | np.append(~new[1:], False)) + _VARIED * (variants > 1) + _COMMON * (variants > INDEXED_CONTEXTS) + _FIRST * new
     ends = np.cumsum([len(x) for x in blocks])
     replies = [told[end - len(x) : end].tobytes() for x, end in zip(blocks, ends)]
     return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "bits": pa.array(replies, pa.binary())})
 
 
+def _match(sent: pa.Table, length: int) -> pa.Table:
+    return _index(sent, length) if sent["text"][0].is_valid else _elsewhere(sent)
+
+
+def _elsewhere(sent: pa.Table) -> pa.Table:
+    """For each window hash of each chunk: 1 if another chunk has it too."""
+    blocks = [arrays.unpack(x) for x in sent["anchors"].to_pylist()]
+    keys = np.concatenate(blocks)
+    order = np.argsort(keys, kind="stable")
+    same = np.diff(keys[order]) == 0
+    repeated = np.empty(len(keys), np.uint8)
+    repeated[order] = np.append(False, same) | np.append(same, False)
+    ends = np.cumsum([len(x) for x in blocks])
+    replies = [repeated[end - len(x) : end].tobytes() for x, end in zip(blocks, ends)]
+    return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"], "bits": pa.array(replies, pa.binary())})
+
+
 def _index(sent: pa.Table, length: int) -> pa.Table:
     """For each window of each context: 1 if another context has it, or the same one twice."""
     blocks = [np.frombuffer(x, np.int32).astype(np.int64) for x in sent["sizes"].to_pylist()]
@@ -244,16 +287,23 @@ def _cut(table: pa.Table, replies: pa.Table, length: int) -> pa.Table:
     everywhere = ((told & _ELSEWHERE > 0) | (found.counts > 1))[found.which]
     starts = [arrays.ranges(found.at[everywhere], windows[everywhere])]
 
-    sent = np.flatnonzero((told & _VARIED > 0) & (told & _FIRST > 0))
-    if len(sent):
-        sizes = found.ends[sent] - found.starts[sent]
-        repeated = chunks.split_replies(replies, "window") > 0
-        firsts = np.cumsum(sizes) - sizes
-        place = np.full(len(told), -1)
-        place[sent] = firsts
-        some = np.flatnonzero(~everywhere & (place[found.which] >= 0))
-        at = arrays.ranges(found.at[some], windows[some])
-        starts.append(at[repeated[arrays.ranges(place[found.which[some]], windows[some])]])
+    indexed, common = _sent(told)
+    repeated = chunks.split_replies(replies, "window") > 0
+    sizes = found.ends[indexed] - found.starts[indexed]
+    place = np.full(len(told), -1)
+    place[indexed] = np.cumsum(sizes) - sizes
+    some = np.flatnonzero(~everywhere & (place[found.which] >= 0))
+    at = arrays.ranges(found.at[some], windows[some])
+    starts.append(at[repeated[arrays.ranges(place[found.which[some]], windows[some])]])
+
+    # What is left are windows of common anchors, each context of which occurs once in all.
+    keys, counts = np.unique(found.windows(common), return_counts=True)
+    place[common] = 0
+    place[indexed] = -1
+    some = np.flatnonzero(~everywhere & (place[found.which] >= 0))
+    at = arrays.ranges(found.at[some], windows[some])
+    key = np.searchsorted(keys, found.prefix.spans(at, at + length))
+    starts.append(at[(repeated[sizes.sum() :] | (counts > 1))[key]])
     gone = arrays.covered(np.concatenate(starts), length, len(found.data))
     cut_from, cut_to = arrays.runs(gone, found.offsets)
     stays = np.concatenate([[0], np.cumsum(~gone)])[found.offsets]

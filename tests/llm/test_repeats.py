@@ -34,7 +34,9 @@ def test_words_of_earlier_documents_go(docs, pairs, chunk_bytes):
         assert {k for s in found[i].removed for k in range(s.start, s.end)} == gone
 
 
-def test_repeated_bytes_go(docs, pairs, chunk_bytes):
+@pytest.mark.parametrize("indexed", [2_000, 2, 0])
+def test_repeated_bytes_go(docs, pairs, chunk_bytes, indexed, monkeypatch):
+    monkeypatch.setattr(repeat_index, "INDEXED_CONTEXTS", indexed)
     data = {i: t.encode() for i, t in pairs}
     count = Counter(t[k : k + 200] for t in data.values() for k in range(len(t) - 199))
     found = {r.doc_id: r for r in repeat_index.remove_repeated_strings(docs).collect()}
