@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from docketlens.llm import arrays
 
 #: Words in a task's table before it begins anew.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 200_000
 #: White space of the Unicode standard.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: How byte-level vocabularies split a text into words.
