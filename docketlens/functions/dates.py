@@ -52,7 +52,7 @@ _DATE_SHAPES = (r"(\d{4})-(\d{1,2})-(\d{1,2})"
                 r"|(\d{4})(\d{2})(\d{2})"
                 r"|(\d{1,2})/(\d{1,2})/(\d{2})")
 _TIME_SUFFIX = r"(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?"
-DATE_PATTERN = "^(?:" + _DATE_SHAPES + ")" + _TIME_SUFFIX + "$"
+DATE_PATTERN = "^(?:" + _DATE_SHAPES + ")" + _TIME_SUFFIX + r"\z"
 # The fields ``date_parts`` returns, as replacement groups of DATE_PATTERN.
 # Groups of shapes that did not match are empty, so concatenating the groups
 # that hold the same field across shapes leaves the one that matched.
@@ -67,7 +67,7 @@ _FIELD_GROUPS = {
 }
 FIELDS = list(_FIELD_GROUPS)
 _REPLACEMENT = "|".join("".join(f"${g}" for g in groups) for groups in _FIELD_GROUPS.values())
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # The characters Java's ``\s`` matches: space, tab, line feed, vertical tab,
 # form feed, carriage return.
 _WHITE_SPACE = " \t\n\x0b\f\r"
@@ -139,7 +139,7 @@ def timestamp_sql(fields: dict[str, str]) -> str:
     """
     y, mo, d = fields["year"], fields["month"], fields["day"]
     clock = f"{fields['hour']}, {fields['minute']}, {fields['second']}"
-    return (f"CASE WHEN {y} BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN coalesce("
+    return (f"CASE WHEN {y} BETWEEN {MIN_YEAR} AND {MAX_YEAR} AND {fields['second']} < 60 THEN coalesce("
             f"try_make_timestamp_ntz({y}, {mo}, {d}, {clock}), "
             f"CASE WHEN {fields['swap']} THEN try_make_timestamp_ntz({y}, {d}, {mo}, {clock}) END)"
             f" END")

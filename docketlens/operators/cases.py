@@ -120,7 +120,15 @@ def case_features(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *[f"raw_{c}" for c in carry])
 
 
-def version_key() -> Column:
+# Columns of the index that need neither the docket nor the parties.
+PLAIN_COLUMNS = ["ucid", "download_timestamp", "court", "case_type", "filing_date",
+                 "terminating_date", "nature_suit", "case_flags", "case_name", "judge",
+                 "nature_suit_code", "is_closed"]
+# What the version key compares, in order.
+_KEY_COLUMNS = [*PLAIN_COLUMNS[1:], *[c for c in CASE_FEATURE_COLUMNS if c not in PLAIN_COLUMNS]]
+
+
+def version_key(columns: list[str] = _KEY_COLUMNS) -> Column:
     """Order of versions of one case: parsed download time, then content.
 
     A null or unparseable stamp ranks lowest.  Copies downloaded at the same
@@ -128,22 +136,26 @@ def version_key() -> Column:
     so every place that applies the rule (batch index, merges, streams,
     flattening) keeps the same copy.
     """
-    return F.struct(F.col("download_timestamp").alias("ts"),
-                    *[F.col(c) for c in CASE_FEATURE_COLUMNS if c not in ("ucid", "download_timestamp")])
+    return F.struct(*columns)
 
 
 def latest_versions(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep, per ``ucid``, the row with the greatest version key.
 
-    ``features`` must hold the case feature columns; ``columns`` are the ones
-    carried through the shuffle (default: the case feature columns).
+    ``columns`` are the ones kept (default: the case feature columns).  The key
+    holds the features themselves, so the greatest key is the row.  It is compared
+    from left to right: what lies beyond the last column asked for cannot change
+    the values before it, and is neither compared nor computed.
     """
-    columns = columns or CASE_FEATURE_COLUMNS
-    payload = [c for c in columns if c != "ucid"]
-    best = (features
-            .select("ucid", version_key().alias(_VERSION), F.struct(*payload).alias("_row"))
-            .groupBy("ucid")
-            .agg(F.max_by(F.col("_row"), F.col(_VERSION)).alias("_row")))
+    payload = [c for c in columns or CASE_FEATURE_COLUMNS if c != "ucid"]
+    if set(payload) <= set(_KEY_COLUMNS):
+        key = version_key(_KEY_COLUMNS[:1 + max(map(_KEY_COLUMNS.index, payload), default=0)])
+        best = features.select("ucid", key.alias("_row")).groupBy("ucid").agg(F.max("_row").alias("_row"))
+    else:
+        best = (features
+                .select("ucid", version_key().alias(_VERSION), F.struct(*payload).alias("_row"))
+                .groupBy("ucid")
+                .agg(F.max_by(F.col("_row"), F.col(_VERSION)).alias("_row")))
     return best.select("ucid", *[F.col("_row").getField(c).alias(c) for c in payload])
 
 

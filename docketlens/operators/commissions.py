@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.functions.dates import with_parsed_dates
-from docketlens.operators.joins import small_side
 from docketlens.operators.judges import COMMISSION_ELIGIBLE_LABELS
 
 # The court type of a district-court commission, matched exactly.
@@ -70,7 +69,7 @@ def commission_as_of(assigned: DataFrame, bios: DataFrame,
     All twelve columns are null when no slot qualifies: no eligible label, no
     biography, no last entry date, or no district commission by that date.
     """
-    bio = small_side(biography_slots(bios, max_slot))
+    bio = biography_slots(bios, max_slot)
     joined = assigned.join(bio, on="fjc_nid", how="left")
     eligible = (F.col("judge_label").isin(*COMMISSION_ELIGIBLE_LABELS)
                 & F.col("fjc_nid").isNotNull() & F.col("last_entry_date").isNotNull())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.operators.joins import small_side
 from docketlens.sources.tables import read_court_directory, read_pending_caseload
 
 
@@ -21,7 +20,7 @@ def court_dimension(directory: DataFrame, pending: DataFrame) -> DataFrame:
              .groupBy("court")
              .agg(F.min(F.struct("pending_cases_civil", "pending_cases_criminal")).alias("p"))
              .select("court", "p.pending_cases_civil", "p.pending_cases_criminal"))
-    return courts.join(small_side(loads), on="court", how="left")
+    return courts.join(loads, on="court", how="left")
 
 
 def cases_with_courts(index: DataFrame) -> DataFrame:
@@ -37,5 +36,5 @@ def unknown_courts(index: DataFrame, directory: DataFrame) -> DataFrame:
     """
     per_court = index.groupBy("court").agg(F.count(F.lit(1)).alias("cases"))
     known = directory.select(F.col("abbreviation").alias("court"))
-    return per_court.join(small_side(known), on="court", how="left_anti").select(
+    return per_court.join(known, on="court", how="left_anti").select(
         "court", "cases")

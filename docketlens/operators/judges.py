@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlens import schemas
-from docketlens.operators.joins import small_side
 
 # Extraction method and docket source of a header assignment.
 ASSIGNED_METHOD = "assigned_judge"
@@ -103,7 +102,7 @@ def mentions_with_fjc_id(mentions: DataFrame, crosswalk: DataFrame) -> DataFrame
     """
     xwalk = crosswalk.where(F.col("sjid").isNotNull()).select(
         "sjid", F.col("nid").alias("fjc_nid"))
-    return (mentions.join(small_side(xwalk), on="sjid", how="left")
+    return (mentions.join(xwalk, on="sjid", how="left")
             .select("line_no", "ucid", "judge_label", "_entity_extraction_method",
                     "docket_source", "sjid", "fjc_nid"))
 

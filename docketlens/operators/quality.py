@@ -1,7 +1,6 @@
 """Validation reports: rows that later steps cannot use, and why.
 
-Exact repeats are recognised by a 128-bit fingerprint of the whole row (two
-independent 64-bit hashes), so de-duplication shuffles a few narrow columns
+Exact repeats are recognised by a digest of the whole row, so de-duplication shuffles a few narrow columns
 instead of whole documents with their docket texts.
 """
 
@@ -11,14 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import iso_date, with_parsed_dates
-from docketlens.operators.joins import small_side
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """A 128-bit content fingerprint of all columns of ``df``."""
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("a"),
-                    F.xxhash64(F.lit("salt"), *cols).alias("b"))
+    """A digest of all columns of ``df``; nulls, empty values and columns stay apart."""
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
 
 
 def _reasons(*pairs: tuple[Column, str]) -> Column:
@@ -65,7 +61,7 @@ def mention_orphans(mentions: DataFrame, docs: DataFrame, crosswalk: DataFrame)
                     .withColumn("_judge", F.lit(True)))
     joined = (mentions.select("line_no", "ucid", "sjid")
               .join(known_cases, on="ucid", how="left")
-              .join(small_side(known_judges), on="sjid", how="left"))
+              .join(known_judges, on="sjid", how="left"))
     problem = (F.when(F.col("_case").isNull(), F.lit("unknown_case"))
                .when(F.col("sjid").isNull(), F.lit("null_sjid"))
                .when(F.col("_judge").isNull(), F.lit("unknown_sjid")))
@@ -78,7 +74,7 @@ def scope_checks(scopes: DataFrame, directory: DataFrame) -> DataFrame:
     lo, hi = F.col("min_date"), F.col("max_date")
     courts = directory.select(F.col("abbreviation").alias("_court"), F.lit(True).alias("_known"))
     unknown = (scopes.select("scope_name", F.explode("exclude_courts").alias("_court"))
-               .join(small_side(courts), on="_court", how="left")
+               .join(courts, on="_court", how="left")
                .groupBy("scope_name")
                .agg(F.max(F.col("_known").isNull()).alias("_unknown_court")))
     checked = scopes.join(unknown, on="scope_name", how="left")

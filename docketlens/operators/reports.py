@@ -150,7 +150,7 @@ def commission_share(cohort: DataFrame, commissions: DataFrame) -> DataFrame:
         F.col("commissioned").cast("double") / F.col("cases").cast("double"))
 
 
-def cohort_sizes(tagged: DataFrame, index: DataFrame, scope_names: DataFrame) -> DataFrame:
+def cohort_sizes(tagged: DataFrame, scope_names: DataFrame) -> DataFrame:
     """Cases and closed cases per scope; scopes holding nothing get zeros.
 
     ``tagged`` carries ``scope_name`` and ``is_closed`` per (scope, case).

@@ -3,9 +3,8 @@
 A ``Scope`` holds up to six criteria; each one that is unset (None, False or
 an empty list) is switched off, so an empty scope keeps every case.  A scope
 becomes one boolean ``Column`` over the index, so filters on stored indexes
-reach the Parquet scan.  Scopes are study definitions, a handful of rows: the
-``study_scopes`` table is read into ``Scope`` objects on the driver, and the
-cohorts of all scopes are then tagged in one pass over the index.
+reach the Parquet scan.  To apply all scopes of a table at once, ``tag_scopes``
+evaluates the definitions as data, in one pass over the index.
 """
 
 from __future__ import annotations
@@ -17,9 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# A scope table is a list of study definitions; reading more than this many
-# into the driver means the table is not what it should be.
-MAX_SCOPES = 10_000
+from docketlens.functions.dates import iso_date
 
 # Nature-of-suit codes the pathways study leaves out: bankruptcy (422, 423),
 # immigration (462, 463, 465), prisoner petitions (510, 530, 535, 540, 560)
@@ -37,7 +34,7 @@ def _as_date(value) -> dt.date | None:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value).strip()[:10])
+    return dt.date.fromisoformat(str(value))
 
 
 @dataclass(frozen=True)
@@ -112,14 +109,6 @@ SETTLEMENT = Scope(case_type="cv", min_date="2016-01-01", max_date="2017-12-31",
                    closed_only=True, exclude_nos_codes=SETTLEMENT_EXCLUDED_NOS)
 
 
-def load_scopes(scopes: DataFrame) -> dict[str, Scope]:
-    """Read scope definitions into ``Scope`` objects, by name."""
-    rows = scopes.limit(MAX_SCOPES + 1).collect()
-    if len(rows) > MAX_SCOPES:
-        raise ValueError(f"more than {MAX_SCOPES} scope definitions")
-    return {r["scope_name"]: Scope.from_row(r) for r in rows}
-
-
 def load_scope(scopes: DataFrame, scope_name: str) -> Scope:
     rows = scopes.where(F.col("scope_name") == scope_name).limit(2).collect()
     if len(rows) != 1:
@@ -127,17 +116,33 @@ def load_scope(scopes: DataFrame, scope_name: str) -> Scope:
     return Scope.from_row(rows[0])
 
 
-def tag_scopes(index: DataFrame, scopes: dict[str, Scope],
-               keep: list[str] | None = None) -> DataFrame:
+def _holds(scope: Column) -> Column:
+    """Whether a row of the index meets a scope given as a struct; never null."""
+    def unset(name: str) -> Column:
+        return scope[name].isNull() | (scope[name] == "")
+
+    def named(name: str, value: str) -> Column:
+        return F.coalesce(F.array_contains(scope[name], F.col(value)), F.lit(False))
+
+    return F.coalesce(
+        (unset("case_type") | (F.col("case_type") == scope["case_type"]))
+        & (unset("min_date") | (F.col("filing_date") >= iso_date(scope["min_date"])))
+        & (unset("max_date") | (F.col("filing_date") <= iso_date(scope["max_date"])))
+        & (~F.coalesce(scope["closed_only"], F.lit(False)) | F.col("is_closed"))
+        & ~named("exclude_courts", "court")
+        & ~named("exclude_nos_codes", "nature_suit_code"),
+        F.lit(False))
+
+
+def tag_scopes(index: DataFrame, scopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per (scope, case) the scope holds: ``scope_name`` plus ``keep`` columns.
 
-    Every scope's predicate is evaluated on each index row in one map-side
-    projection, then the matching names are exploded; no join is needed.
+    The definitions reach each index row as one array, a scalar subquery of the
+    plan, so no job runs while the query is built and the plan has the same size
+    for any number of scopes.  A scope with a date that is not ``yyyy-MM-dd``
+    holds no case; other scopes are not affected.
     """
-    keep = keep or ["ucid"]
-    if not scopes:
-        return index.select(F.lit(None).cast("string").alias("scope_name"), *keep).limit(0)
-    names = F.array(*[F.when(s.predicate(), F.lit(name)) for name, s in sorted(scopes.items())])
-    return (index
-            .select(F.explode(F.filter(names, lambda n: n.isNotNull())).alias("scope_name"),
-                    *keep))
+    definitions = scopes.agg(F.collect_list(F.struct(*scopes.columns))).scalar()
+    held = F.transform(F.filter("_scopes", _holds), lambda scope: scope["scope_name"])
+    tagged = index.withColumn("_scopes", definitions)
+    return tagged.select(F.explode(held).alias("scope_name"), *(keep or ["ucid"]))

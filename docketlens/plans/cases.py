@@ -87,7 +87,7 @@ def cases_with_courts(spark: SparkSession, root: str) -> DataFrame:
 def unknown_courts(spark: SparkSession, root: str) -> DataFrame:
     """Court codes of indexed cases that the directory lacks."""
     data = DocketData(spark, root)
-    return court_ops.unknown_courts(data.index, data.directory)
+    return court_ops.unknown_courts(data.plain_index, data.directory)
 
 
 def read_court_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -159,15 +159,15 @@ def pro_se_rate_by_court(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_filings_rolling(spark: SparkSession, root: str) -> DataFrame:
     """Monthly filings per court with a trailing three-month total."""
-    return reports.monthly_filings_rolling(DocketData(spark, root).index)
+    return reports.monthly_filings_rolling(DocketData(spark, root).plain_index)
 
 
 def case_duration_by_nos(spark: SparkSession, root: str) -> DataFrame:
     """Exact count, mean and median days to termination per nature of suit."""
-    return reports.case_duration_by_nos(DocketData(spark, root).index)
+    return reports.case_duration_by_nos(DocketData(spark, root).plain_index)
 
 
 def case_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate duration quartiles and 90th percentile per nature of suit."""
-    return reports.case_duration_quantiles(DocketData(spark, root).index)
+    return reports.case_duration_quantiles(DocketData(spark, root).plain_index)
 

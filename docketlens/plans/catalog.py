@@ -15,7 +15,6 @@ from docketlens.operators import cases as case_ops
 from docketlens.operators import courts as court_ops
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import scope as scope_ops
-from docketlens.operators.joins import small_side
 from docketlens.sources import tables
 
 
@@ -64,15 +63,16 @@ class DocketData:
     # Shared results.
     @cached_property
     def court_dim(self) -> DataFrame:
-        return small_side(court_ops.court_dimension(self.directory, self.pending))
+        return court_ops.court_dimension(self.directory, self.pending)
 
     @cached_property
     def index(self) -> DataFrame:
         return case_ops.global_index(self.docs, self.court_dim)
 
     @cached_property
-    def scopes(self) -> dict[str, scope_ops.Scope]:
-        return scope_ops.load_scopes(self.scope_table)
+    def plain_index(self) -> DataFrame:
+        """The index without court, docket and party data, which its scan then skips."""
+        return case_ops.latest_versions(case_ops.case_features(self.docs), case_ops.PLAIN_COLUMNS)
 
     @cached_property
     def pathways(self) -> DataFrame:

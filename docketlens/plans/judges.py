@@ -14,7 +14,6 @@ from docketlens.operators import commissions as commission_ops
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import quality
 from docketlens.operators import reports
-from docketlens.operators.joins import small_side
 from docketlens.plans.catalog import DocketData
 
 
@@ -86,7 +85,7 @@ def assigned_with_last_entry(spark: SparkSession, root: str) -> DataFrame:
 def _assigned_with_id(assigned: DataFrame, data: DocketData) -> DataFrame:
     xwalk = data.crosswalk.where(F.col("sjid").isNotNull()).select(
         "sjid", F.col("nid").alias("fjc_nid"))
-    return assigned.join(small_side(xwalk), on="sjid", how="left")
+    return assigned.join(xwalk, on="sjid", how="left")
 
 
 def assigned_with_biography(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +95,7 @@ def assigned_with_biography(spark: SparkSession, root: str) -> DataFrame:
                             *[F.col(f).alias(f"fjc_{f}") for f in
                               ("first_name", "last_name", "birth_year", "gender")])
     return (_assigned_with_id(data.assigned, data)
-            .join(small_side(bios), on="fjc_nid", how="left")
+            .join(bios, on="fjc_nid", how="left")
             .select("ucid", "fjc_nid", "fjc_first_name", "fjc_last_name", "fjc_birth_year",
                     "fjc_gender"))
 
@@ -186,16 +185,16 @@ def nos_by_appointing_party(spark: SparkSession, root: str) -> DataFrame:
 def assigned_judge_caseload(spark: SparkSession, root: str) -> DataFrame:
     """Cases, courts and filing span of each assigned judge."""
     data = DocketData(spark, root)
-    return reports.assigned_judge_caseload(data.assigned, data.index)
+    return reports.assigned_judge_caseload(data.assigned, data.plain_index)
 
 
 def top_assigned_judges_by_court(spark: SparkSession, root: str) -> DataFrame:
     """The three assigned judges with most cases in each court."""
     data = DocketData(spark, root)
-    return reports.top_assigned_judges_by_court(data.assigned, data.index)
+    return reports.top_assigned_judges_by_court(data.assigned, data.plain_index)
 
 
 def approx_distinct_judges_by_court(spark: SparkSession, root: str) -> DataFrame:
     """Indexed cases with mentions and approximate distinct judges per court."""
     data = DocketData(spark, root)
-    return reports.approx_distinct_judges_by_court(data.index, data.mentions)
+    return reports.approx_distinct_judges_by_court(data.plain_index, data.mentions)

@@ -33,33 +33,33 @@ def settlement_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def nos_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Settlement cases per nature-of-suit code, most frequent first."""
-    return reports.nos_histogram(DocketData(spark, root).settlement)
+    return reports.nos_histogram(scope_ops.SETTLEMENT.apply(DocketData(spark, root).plain_index))
 
 
 def scope_case_type(spark: SparkSession, root: str, case_type: str | None = "cr") -> DataFrame:
     """Indexed cases of one case type."""
     return scope_ops.Scope(case_type=case_type).apply(
-        DocketData(spark, root).index).select("ucid", "case_type")
+        DocketData(spark, root).plain_index).select("ucid", "case_type")
 
 
 def scope_filing_dates(spark: SparkSession, root: str, min_date: str | None = "2016-01-01",
                        max_date: str | None = "2017-12-31") -> DataFrame:
     """Indexed cases filed within inclusive, optional date bounds."""
     return scope_ops.Scope(min_date=min_date, max_date=max_date).apply(
-        DocketData(spark, root).index).select("ucid", "filing_date")
+        DocketData(spark, root).plain_index).select("ucid", "filing_date")
 
 
 def scope_closed_only(spark: SparkSession, root: str, closed_only: bool = True) -> DataFrame:
     """Indexed cases that are closed."""
     return scope_ops.Scope(closed_only=closed_only).apply(
-        DocketData(spark, root).index).select("ucid", "is_closed")
+        DocketData(spark, root).plain_index).select("ucid", "is_closed")
 
 
 def scope_exclude_courts(spark: SparkSession, root: str,
                          exclude_courts: tuple[str, ...] = ("gxwd",)) -> DataFrame:
     """Indexed cases outside the listed courts (null courts kept)."""
     return scope_ops.Scope(exclude_courts=exclude_courts).apply(
-        DocketData(spark, root).index).select("ucid", "court")
+        DocketData(spark, root).plain_index).select("ucid", "court")
 
 
 def scope_exclude_nos(spark: SparkSession, root: str,
@@ -67,26 +67,26 @@ def scope_exclude_nos(spark: SparkSession, root: str,
                       ) -> DataFrame:
     """Indexed cases outside the listed nature-of-suit codes (null codes kept)."""
     return scope_ops.Scope(exclude_nos_codes=exclude_nos_codes).apply(
-        DocketData(spark, root).index).select("ucid", "nature_suit_code")
+        DocketData(spark, root).plain_index).select("ucid", "nature_suit_code")
 
 
 def scope_predicate(spark: SparkSession, root: str) -> DataFrame:
     """Every (scope, case) pair such that the case meets the scope."""
     data = DocketData(spark, root)
-    return scope_ops.tag_scopes(data.index, data.scopes, ["ucid"])
+    return scope_ops.tag_scopes(data.plain_index, data.scope_table, ["ucid"])
 
 
 def cohort_sizes_by_scope(spark: SparkSession, root: str) -> DataFrame:
     """Cases and closed cases of every declared scope."""
     data = DocketData(spark, root)
-    tagged = scope_ops.tag_scopes(data.index, data.scopes, ["ucid", "is_closed"])
-    return reports.cohort_sizes(tagged, data.index, data.scope_table)
+    tagged = scope_ops.tag_scopes(data.plain_index, data.scope_table, ["ucid", "is_closed"])
+    return reports.cohort_sizes(tagged, data.scope_table)
 
 
 def scope_nos_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Nature-of-suit histogram of every declared scope."""
     data = DocketData(spark, root)
-    tagged = scope_ops.tag_scopes(data.index, data.scopes, ["ucid", "nature_suit_code"])
+    tagged = scope_ops.tag_scopes(data.plain_index, data.scope_table, ["ucid", "nature_suit_code"])
     return (tagged.where(F.col("nature_suit_code").isNotNull())
             .groupBy("scope_name", "nature_suit_code").agg(F.count(F.lit(1)).alias("cases")))
 

@@ -9,9 +9,16 @@ an SQL expression builder below and inlined wherever a date text is parsed.
 
 from __future__ import annotations
 
-from docketlens.functions.dates import (DATE_PATTERN, MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
+from docketlens.functions.dates import (MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
                                         MONTH_NAMES, TWO_DIGIT_CENTURY_PIVOT)
 
+# Groups: 1-3 yyyy-M-d, 4-6 a/b/yyyy, 7-9 yyyy/M/d, 10-12 month d, yyyy, 13-15 yyyyMMdd,
+# 16-18 M/d/yy, 19-22 time.
+DATE_PATTERN = (
+    r"(?:(\d{4})-(\d{1,2})-(\d{1,2})|(\d{1,2})/(\d{1,2})/(\d{4})|(\d{4})/(\d{1,2})/(\d{1,2})"
+    r"|([A-Za-z]+) (\d{1,2}), (\d{4})|(\d{4})(\d{2})(\d{2})|(\d{1,2})/(\d{1,2})/(\d{2}))"
+    r"(?:[ T](\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?")
+
 
 def _sql_list(values) -> str:
     return "[" + ", ".join(f"'{v}'" for v in values) + "]"
@@ -24,7 +31,7 @@ def lenient_ts_sql(expr: str) -> str:
     names = "[" + ", ".join(f"'g{i}'" for i in range(1, 23)) + "]"
 
     def g(i: int) -> str:
-        return f"regexp_extract({t}, '{DATE_PATTERN}', {names}).g{i}"
+        return f"regexp_extract({t}, '^{DATE_PATTERN}$', {names}).g{i}"
 
     def n(i: int) -> str:
         return f"TRY_CAST(NULLIF({g(i)}, '') AS BIGINT)"

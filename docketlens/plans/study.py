@@ -2,9 +2,9 @@
 
 Tables are built in order; each is read back from storage by the next, so the
 stored tables always agree with one another.  Without ``reset`` a table that
-already has a committed snapshot is kept, but once one table is (re)built,
-every table after it is rebuilt too, so a later table never describes an
-older cohort.  Each write is atomic (see ``docketlens.sources.store``): a run
+already has a committed snapshot is kept, unless the table before it has
+changed since: each table records the version it was made from, so a later
+table never describes an older cohort.  Each write is atomic (see ``docketlens.sources.store``): a run
 stopped part way leaves the tables it finished plus uncommitted leftovers,
 and running it again completes the rest, ending with the same tables as one
 uninterrupted run.
@@ -21,6 +21,9 @@ from docketlens.sources import store
 
 STUDY_TABLES = ("case_index", "judges", "processed_judges")
 
+# The property that names the version of the table before.
+MADE_FROM = "made_from"
+
 
 def study_table_path(out_root: str, table: str) -> str:
     return f"{out_root.rstrip('/')}/{table}"
@@ -40,11 +43,12 @@ def build_study(spark: SparkSession, root: str, out_root: str, scope: Scope = SE
             return study_mentions_of(data, cohort)
         return judge_profile_of(data, cohort, store.read_table(spark, paths["judges"]))
 
-    rebuild = reset
+    parent = None
     for table in STUDY_TABLES:
-        rebuild = rebuild or not store.table_exists(spark, paths[table])
-        if rebuild:
-            store.write_table(build(table), paths[table])
+        made_from = store.table_properties(spark, paths[table]).get(MADE_FROM)
+        if reset or not store.table_exists(spark, paths[table]) or parent and made_from != parent:
+            store.write_table(build(table), paths[table], properties={MADE_FROM: parent or "index"})
+        parent = store.table_version(spark, paths[table])
 
     counts = [(t, store.read_table(spark, paths[t]).count()) for t in STUDY_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -182,7 +182,8 @@ def test_commission_picks_highest_qualifying_slot(spark):
 def _rule_timestamp(text):
     """The date rule written plainly in Python, to check the Spark expression against."""
     import re
-    from docketlens.functions.dates import (DATE_PATTERN, MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
+    from docketlens.plans.sql import DATE_PATTERN
+    from docketlens.functions.dates import (MAX_YEAR, MIN_YEAR, MONTH_ABBREVIATIONS,
                                             MONTH_NAMES, TWO_DIGIT_CENTURY_PIVOT)
     if text is None:
         return None
@@ -281,3 +282,68 @@ def test_index_merge_rewrites_only_touched_buckets(spark, scratch):
     # Merging the same batch again changes nothing.
     again = index_store.upsert_global_index(spark, path, _docs(spark, newer), courts)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_dates_with_leap_seconds_or_line_ends_inside(spark):
+    texts = {"2016-12-31 23:59:60": None, "2016-12-31 23:59:59": dt.datetime(2016, 12, 31, 23, 59, 59),
+             "2016-12-31 23:59:59\x85": None, "2016-12-31\u2028": None, "2016-12-31\r\n": dt.datetime(2016, 12, 31)}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert dict(with_parsed_dates(df, {"ts": (F.col("s"), "timestamp")}).select("s", "ts").collect()) == texts
+
+
+def test_many_scopes_and_one_with_a_bad_date(spark, small_root):
+    from docketlens.operators.scope import tag_scopes
+    from docketlens.plans.catalog import DocketData
+    data = DocketData(spark, small_root)
+    count = data.plain_index.count()
+    scopes = spark.range(12_000).selectExpr(
+        "string(id) scope_name", "string(null) case_type", "if(id = 7, '2016-13-01', null) min_date",
+        "string(null) max_date", "false closed_only", "array('nowhere') exclude_courts", "array(0) exclude_nos_codes")
+    sizes = tag_scopes(data.plain_index, scopes).groupBy("scope_name").count()
+    assert sizes.where(F.col("count") == count).count() == 11_999
+    assert sizes.where("scope_name = '7'").count() == 0
+
+
+def test_histogram_reads_no_docket_or_parties(spark, small_root):
+    from docketlens.plans.scopes import nos_histogram
+    plan = nos_histogram(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    columns = plan[plan.index("FileScan parquet ["):].partition("]")[0]
+    assert "nature_suit#" in columns and "docket#" not in columns and "parties#" not in columns
+
+
+def test_documents_differing_in_nulls_only_are_distinct(spark):
+    from docketlens.operators import quality
+    docs = spark.createDataFrame(
+        [("a", None, "x", None, None, None), ("a", None, "x", None, [], None), ("a", None, None, "x", None, None), ("a", None, None, "x", None, None)],
+        "ucid string, download_timestamp string, filing_date string, terminating_date string, docket array<string>, parties array<string>")
+    assert quality.case_quarantine(docs).count() == 3
+    assert quality.duplicate_case_versions(docs).first()["versions"] == 3
+
+
+def test_stopped_reset_of_a_study_is_completed(spark, small_root, scratch, monkeypatch):
+    import uuid
+    from docketlens.operators.scope import PATHWAYS
+    from docketlens.plans import study
+    from docketlens.sources import store
+
+    def rows(out):
+        return [sorted(map(str, study.read_study_table(spark, out, t).collect())) for t in study.STUDY_TABLES]
+
+    whole = f"{scratch}/study-{uuid.uuid4().hex}"
+    study.build_study(spark, small_root, whole, PATHWAYS)
+    for stop in (1, 2):
+        out, writes, write = f"{scratch}/study-{uuid.uuid4().hex}", [], store.write_table
+        study.build_study(spark, small_root, out)
+
+        def stopping(*args, **kwargs):
+            if len(writes) == stop:
+                raise KeyboardInterrupt
+            writes.append(1)
+            return write(*args, **kwargs)
+
+        monkeypatch.setattr(store, "write_table", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            study.build_study(spark, small_root, out, PATHWAYS, reset=True)
+        monkeypatch.setattr(store, "write_table", write)
+        study.build_study(spark, small_root, out, PATHWAYS)
+        assert rows(out) == rows(whole)
