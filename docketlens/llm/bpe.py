@@ -9,6 +9,7 @@ Decoding looks up each id's bytes in the table of pieces.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,8 +22,12 @@ from tokenizers import Tokenizer
 
 from docketlens.llm import arrays
 
+#: Bytes of text split into words at once, and new words encoded at once.
+PIECE_BYTES, NEW_WORDS = 1 << 20, 5_000
 #: Words in a task's table before it begins anew.
 TABLE_WORDS = 200_000
+#: Documents decoded at once.
+DECODED_ROWS = 200
 #: White space of the Unicode standard.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: How byte-level vocabularies split a text into words.
@@ -40,8 +45,9 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         table = WordTable(tokenizer)
-        for batch in arrays.pieces(batches, "text"):
+        for batch in arrays.pieces(batches, "text", PIECE_BYTES):
             ids, offsets = table.encode(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
 
@@ -60,8 +66,8 @@ def decode(encoded: DataFrame, tokenizer: str, doc_id: str = "doc_id", ids: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, starts, sizes = piece_table(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
                 lists = part["ids"]
                 flat = lists.flatten().fill_null(-1).to_numpy()
                 flat = np.where((flat >= 0) & (flat < len(sizes)), flat, len(sizes) - 1)
@@ -106,7 +112,9 @@ class WordTable:
         split = [self.word.findall(text) if text else [] for text in texts]
         new = list(dict.fromkeys(word for words in split for word in words if word not in self.numbers))
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = []
+            for at in range(0, len(new), NEW_WORDS):
+                found += [x.ids for x in self.tokenizer.encode_batch(new[at : at + NEW_WORDS], add_special_tokens=False)]
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
