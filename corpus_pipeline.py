@@ -43,9 +43,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, ids, and the text that the ids decode to."""
+    """doc_id, ids, and the text that the ids decode to.
+
+    The ids are written before they are decoded, so that a core runs one Python process at a time.
+    """
     content = queries.vocabulary()
-    return bpe.decode(bpe.encode(docs, content), content)
+    return bpe.decode(saved(bpe.encode(docs, content)), content)
 
 
 STAGES = [
