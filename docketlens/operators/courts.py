@@ -38,3 +38,10 @@ def unknown_courts(index: DataFrame, directory: DataFrame) -> DataFrame:
     known = directory.select(F.col("abbreviation").alias("court"))
     return per_court.join(known, on="court", how="left_anti").select(
         "court", "cases")
+
+
+def compare_caseloads(sheet: DataFrame, table: DataFrame) -> DataFrame:
+    """Each distinct caseload row of the two, and how often the sheet and the table hold it."""
+    both = sheet.withColumn("_sheet", F.lit(True)).unionByName(table.withColumn("_sheet", F.lit(False)))
+    return both.groupBy(*table.columns).agg(F.count_if("_sheet").alias("sheet_rows"),
+                                            F.count_if(~F.col("_sheet")).alias("table_rows"))

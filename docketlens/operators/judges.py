@@ -9,7 +9,7 @@ reduced before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlens import schemas
@@ -118,3 +118,40 @@ def commission_eligibility(mentions_with_id: DataFrame) -> DataFrame:
 def mentions_in_cases(mentions: DataFrame, cases: DataFrame) -> DataFrame:
     """Mentions whose ``ucid`` is one of ``cases``' (a semi-join: never duplicates)."""
     return mentions.join(cases.select("ucid"), on="ucid", how="left_semi")
+
+
+def judge_label_conflicts(mentions: DataFrame) -> DataFrame:
+    """Judges with different role labels in one case: the label that counts, and the others."""
+    per_judge = (countable_judge_mentions(mentions)
+                 .where(F.col("sjid").isNotNull())
+                 .select("ucid", "sjid", "line_no", recoded_label().alias("judge_label"))
+                 .groupBy("ucid", "sjid")
+                 .agg(F.min_by(F.struct("judge_label"), F.col("line_no")).alias("first"),
+                      F.collect_set("judge_label").alias("labels")))
+    kept = F.col("first.judge_label")
+    return (per_judge.where(F.size("labels") > 1)
+            .select("ucid", "sjid", kept.alias("kept_label"),
+                    F.array_sort(F.array_except("labels", F.array(kept))).alias("dropped_labels")))
+
+
+def _plain_name(text: Column) -> Column:
+    """Lower case, with single spaces between words and none at the ends."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+
+
+def unlinked_mention_candidates(mentions: DataFrame, crosswalk: DataFrame,
+                                bios: DataFrame) -> DataFrame:
+    """Biographies whose first and last name end the text of a mention without a known judge.
+
+    Text and name are joined on their last word, then compared in full.
+    """
+    last_word = F.substring_index("text", " ", -1)
+    unlinked = (mentions.join(crosswalk.select("sjid"), on="sjid", how="left_anti")
+                .select("line_no", "ucid", _plain_name(F.col("entity_text")).alias("text"))
+                .withColumn("word", last_word))
+    names = (bios.select("nid", _plain_name(F.concat("first_name", F.lit(" "), "last_name")).alias("name"))
+             .where("name != ''").withColumn("word", F.substring_index("name", " ", -1)))
+    fitting = unlinked.join(names, on="word").where(
+        F.concat(F.lit(" "), "text").endswith(F.concat(F.lit(" "), "name")))
+    return fitting.select("line_no", "ucid", "nid",
+                          F.count(F.lit(1)).over(Window.partitionBy("line_no")).alias("candidates"))

@@ -22,25 +22,30 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
                     lambda r: r.isNotNull())
 
 
-def case_quarantine(docs: DataFrame) -> DataFrame:
-    """Distinct documents with unusable dates, stamps or arrays, and the reasons."""
+def flagged_documents(docs: DataFrame) -> DataFrame:
+    """Whole documents with unusable dates, stamps or arrays, the reasons and a row digest.
+
+    Documents are judged where they lie, so nothing is shuffled.
+    """
     filing, terminating = F.col("filing_date"), F.col("terminating_date")
     checked = with_parsed_dates(
-        docs.select("ucid", "download_timestamp", "filing_date", "terminating_date",
-                    F.col("docket").isNull().alias("_null_docket"),
-                    F.col("parties").isNull().alias("_null_parties"),
-                    row_fingerprint(docs).alias("_fp")),
+        docs.withColumn("row_digest", row_fingerprint(docs)),
         {"_filing": (filing, "date"), "_terminating": (terminating, "date"),
          "_download": (F.col("download_timestamp"), "timestamp")})
     reasons = _reasons(
         (filing.isNotNull() & F.col("_filing").isNull(), "bad_filing_date"),
         (terminating.isNotNull() & F.col("_terminating").isNull(), "bad_terminating_date"),
         (F.col("_download").isNull(), "bad_download_timestamp"),
-        (F.col("_null_docket"), "null_docket"),
-        (F.col("_null_parties"), "null_parties"))
-    flagged = (checked.select("ucid", "download_timestamp", reasons.alias("reasons"), "_fp")
-               .where(F.size("reasons") > 0))
-    return flagged.dropDuplicates(["_fp"]).select("ucid", "download_timestamp", "reasons")
+        (F.col("docket").isNull(), "null_docket"),
+        (F.col("parties").isNull(), "null_parties"))
+    return (checked.select(*docs.columns, "row_digest", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0))
+
+
+def case_quarantine(flagged: DataFrame) -> DataFrame:
+    """Each distinct flagged document's id, download stamp and reasons."""
+    return (flagged.select("ucid", "download_timestamp", "reasons", "row_digest")
+            .dropDuplicates(["row_digest"]).drop("row_digest"))
 
 
 def duplicate_case_versions(docs: DataFrame) -> DataFrame:

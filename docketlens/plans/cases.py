@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlens.operators import cases as case_ops
 from docketlens.operators import commissions as commission_ops
 from docketlens.operators import courts as court_ops
+from docketlens.operators import events
 from docketlens.operators import flatten
 from docketlens.operators import quality
 from docketlens.operators import reports
 from docketlens.plans.catalog import DocketData
-from docketlens.sources import tables
+from docketlens.session import scratch_folder
+from docketlens.sources import files, store, tables
 
 
 def parse_dates_lenient(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +65,6 @@ def distinct_case_ids(spark: SparkSession, root: str) -> DataFrame:
     return DocketData(spark, root).docs.select("ucid").distinct()
 
 
-def read_case_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The case documents with their declared nested schema."""
-    return DocketData(spark, root).docs
-
-
 def global_index(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per case (latest crawl) with docket, party and court features."""
     return DocketData(spark, root).index
@@ -137,9 +134,28 @@ def party_rows(spark: SparkSession, root: str) -> DataFrame:
     return flatten.party_rows(latest)
 
 
-def case_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with unusable dates, stamps or arrays, and why."""
-    return quality.case_quarantine(DocketData(spark, root).docs)
+def case_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Documents with unusable dates, stamps or arrays, and why.
+
+    The whole documents are first written to a quarantine table at ``out_path``
+    (default: a new folder in the shared scratch space), where they can be mended.
+    """
+    path = out_path or scratch_folder(spark, "case-quarantine")
+    store.write_table(quality.flagged_documents(DocketData(spark, root).docs), path)
+    return quality.case_quarantine(store.read_table(spark, path))
+
+
+def case_event_timing(spark: SparkSession, root: str,
+                      event_words: tuple[str, ...] = events.EVENTS) -> DataFrame:
+    """When each event first shows on each case's docket, and how long after filing."""
+    return events.case_event_timing(DocketData(spark, root).docs, event_words)
+
+
+def pending_caseload_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Caseload rows of the original sheet beside those of the stored table, with their counts."""
+    sheet = files.caseload_sheet_rows(tables.read_table(spark, root, "caseload_sheet"))
+    return court_ops.compare_caseloads(tables.read_pending_caseload(sheet),
+                                       read_pending_caseload(spark, root))
 
 
 def duplicate_case_versions(spark: SparkSession, root: str) -> DataFrame:

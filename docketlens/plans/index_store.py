@@ -74,7 +74,8 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
     Only the buckets that hold cases of ``new_docs`` are read, merged and
     written again; the new bucket folders are written beside the old ones and
     committed in one step, so a stop part way leaves the previous index in
-    place and a rerun of the same batch gives the same index.  ``buckets``
+    place and a rerun of the same batch gives the same index.  If another merge
+    commits in between, this one fails (``store.OutdatedWrite``) and can be run again.  ``buckets``
     applies when the index is first written; later merges keep the stored
     bucketing.  Returns the stored index.
     """
@@ -88,6 +89,7 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
         merged = merge_documents(store.read_table(spark, index_path), new_docs, court_dim)
         _write_bucketed(merged, index_path, buckets)
         return store.read_table(spark, index_path)
+    read_version = store.table_version(spark, index_path)
     count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
     # One row per touched bucket: at most ``count`` rows reach the driver.  Only
     # the batch's ucid column is read for it.
@@ -100,6 +102,6 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
     merged = attach_courts(latest_versions(
         stored.select(*CASE_FEATURE_COLUMNS).unionByName(incoming.select(*CASE_FEATURE_COLUMNS))),
         court_dim)
-    store.replace_partitions(_store(merged, count), index_path)
+    store.replace_partitions(_store(merged, count), index_path, read_version)
     return store.read_table(spark, index_path)
 

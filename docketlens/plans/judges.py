@@ -15,6 +15,8 @@ from docketlens.operators import judges as judge_ops
 from docketlens.operators import quality
 from docketlens.operators import reports
 from docketlens.plans.catalog import DocketData
+from docketlens.session import scratch_folder
+from docketlens.sources import store
 
 
 def assigned_judge_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -68,10 +70,27 @@ def mentions_in_cohort(spark: SparkSession, root: str) -> DataFrame:
     return judge_ops.mentions_in_cases(data.mentions, data.pathways).select("line_no", "ucid")
 
 
-def mention_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """Mentions naming an unknown case, no judge or an unknown judge."""
+def mention_orphans(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Mentions naming an unknown case, no judge or an unknown judge.
+
+    They are kept in a quarantine table at ``out_path`` (default: a new folder in
+    the shared scratch space); the mention table stays as it is.
+    """
+    data = DocketData(spark, root)
+    path = out_path or scratch_folder(spark, "mention-quarantine")
+    store.write_table(quality.mention_orphans(data.mentions, data.docs, data.crosswalk), path)
+    return store.read_table(spark, path)
+
+
+def judge_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judges with different role labels in one case, with the label that counts."""
+    return judge_ops.judge_label_conflicts(DocketData(spark, root).mentions)
+
+
+def unlinked_mention_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Biographies that carry the name in a mention whose judge cannot be looked up."""
     data = DocketData(spark, root)
-    return quality.mention_orphans(data.mentions, data.docs, data.crosswalk)
+    return judge_ops.unlinked_mention_candidates(data.mentions, data.crosswalk, data.bios)
 
 
 def assigned_with_last_entry(spark: SparkSession, root: str) -> DataFrame:

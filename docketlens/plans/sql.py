@@ -592,3 +592,68 @@ r AS (
   FROM d
 )
 SELECT * FROM r WHERE len(reasons) > 0"""
+
+_SHOWN_EVENTS = "[" + ", ".join(
+    f"CASE WHEN regexp_matches(docket_text, '(?i)(^|[^\\p{{L}}\\p{{Nd}}]){event}($|[^\\p{{L}}\\p{{Nd}}])') "
+    f"THEN '{event}' END" for event in ("answer", "settlement", "dismissal", "judgment")) + "]"
+
+CASE_EVENT_TIMING_SQL = f"""WITH {_GLOBAL_INDEX},
+entries AS (
+  SELECT ucid, filing_date, raw_docket[i].date_filed AS date_text,
+    raw_docket[i].docket_text AS docket_text
+  FROM latest, range(1, COALESCE(len(raw_docket), 0) + 1) AS r(i)
+),
+shown AS (SELECT ucid, filing_date, date_text, unnest({_SHOWN_EVENTS}) AS event FROM entries),
+dated AS (
+  SELECT ucid, event, filing_date, {lenient_date_sql('date_text')} AS date_filed
+  FROM shown WHERE event IS NOT NULL
+)
+SELECT ucid, event, count(*) AS entries, min(date_filed) AS first_date,
+  CAST(min(date_filed) - any_value(filing_date) AS INTEGER) AS days_from_filing
+FROM dated GROUP BY ucid, event"""
+
+JUDGE_LABEL_CONFLICTS_SQL = """
+WITH counted AS (
+  SELECT ucid, sjid, line_no, CASE WHEN judge_label = 'Article III Judge' THEN 'District Judge'
+    ELSE judge_label END AS label
+  FROM judge_mentions WHERE sjid IS NOT NULL
+    AND (judge_label IS NULL OR judge_label NOT IN ('Ambiguous', 'Inconclusive'))
+),
+kept AS (
+  SELECT ucid, sjid, label AS kept_label FROM counted
+  QUALIFY row_number() OVER (PARTITION BY ucid, sjid ORDER BY line_no) = 1
+)
+SELECT c.ucid, c.sjid, k.kept_label, list(DISTINCT c.label ORDER BY c.label)
+  FILTER (WHERE c.label IS NOT NULL AND c.label IS DISTINCT FROM k.kept_label) AS dropped_labels
+FROM counted c JOIN kept k ON k.ucid = c.ucid AND k.sjid = c.sjid
+GROUP BY c.ucid, c.sjid, k.kept_label HAVING count(DISTINCT c.label) > 1"""
+
+UNLINKED_MENTION_CANDIDATES_SQL = r"""
+WITH texts AS (
+  SELECT line_no, ucid, trim(regexp_replace(lower(entity_text), '[ \t\r\n]+', ' ', 'g')) AS text
+  FROM judge_mentions
+  WHERE sjid IS NULL OR sjid NOT IN (SELECT sjid FROM judge_crosswalk WHERE sjid IS NOT NULL)
+),
+names AS (
+  SELECT nid, trim(regexp_replace(lower(first_name || ' ' || last_name), '[ \t\r\n]+', ' ', 'g')) AS name
+  FROM judge_bios
+)
+SELECT line_no, ucid, nid, count(*) OVER (PARTITION BY line_no) AS candidates
+FROM texts JOIN names ON name <> '' AND (text = name OR ends_with(text, ' ' || name))"""
+
+PENDING_CASELOAD_SHEET_SQL = f"""
+WITH {_COURT_DIM},
+lines AS (
+  SELECT unnest(string_split(text, chr(13) || chr(10))[6:]) AS line FROM caseload_sheet
+),
+cells AS (SELECT string_split(line, ',') AS c FROM lines WHERE line <> ''),
+sheet AS (
+  SELECT trim(c[1], chr(32) || chr(9)) AS court, TRY_CAST(c[2] AS BIGINT) AS pending_cases_civil,
+    TRY_CAST(c[3] AS BIGINT) AS pending_cases_criminal FROM cells
+),
+both_sides AS (
+  SELECT *, 1 AS s, 0 AS t FROM sheet UNION ALL SELECT *, 0, 1 FROM pending
+)
+SELECT court, pending_cases_civil, pending_cases_criminal, CAST(sum(s) AS BIGINT) AS sheet_rows,
+  CAST(sum(t) AS BIGINT) AS table_rows
+FROM both_sides GROUP BY ALL"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stream progress put their files below it,
-    so every executor sees them and they survive the loss of a machine.
+    so every executor sees them and they survive the loss of a machine.  Where it
+    is unset and Spark runs in this one process, a new temporary folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docketlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
@@ -49,12 +54,3 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("//", "/", 1) if path.startswith("file://") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -134,25 +134,31 @@ def read_judge_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_typed_csv(spark, path, schemas.JUDGE_PROFILE)
 
 
-def read_pending_caseload_sheet(spark: SparkSession, path: str, preamble_lines: int = 4
-                                ) -> DataFrame:
-    """The pending-caseload sheet: a CSV with ``preamble_lines`` lines before its header.
+def _csv_cells(line: Column) -> Column:
+    """The cells of one CSV line, unquoted."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    return F.transform(cells, lambda c: F.when(
+        c.startswith('"'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+
+
+def caseload_sheet_rows(sheets: DataFrame, preamble_lines: int = 4) -> DataFrame:
+    """The data rows of pending-caseload sheets, given as whole CSV files in column ``text``.
 
-    The sheet is one small file, read whole, its preamble dropped, then parsed
-    as CSV; columns other than ``abbreviation``, ``civil``, ``criminal`` and
-    ``total`` (such as empty trailing ones) are ignored.
+    ``preamble_lines`` lines come before the header.  Columns other than
+    ``abbreviation``, ``civil``, ``criminal`` and ``total`` (such as trailing
+    ones without a name) are ignored; an empty cell is empty text.
     """
-    lines = (spark.read.text(path, wholetext=True)
-             .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
-             .where((F.col("pos") >= preamble_lines) & (F.trim(F.col("line")) != "")))
-    header = lines.where(F.col("pos") == preamble_lines).select("line").first()
-    if header is None:
-        raise ValueError(f"{path} has no header after {preamble_lines} lines")
-    names = [n.strip() for n in header["line"].split(",")]
-    body = lines.where(F.col("pos") > preamble_lines)
-    ddl = ", ".join(f"c{i} string" for i in range(len(names)))
-    parsed = body.select(F.from_csv(F.col("line"), ddl).alias("r"))
-    picked = {name: F.col(f"r.c{i}") for i, name in enumerate(names)}
-    return parsed.select(*[F.nullif(trim_white_space(picked[n]) if n != "abbreviation"
-                                    else picked[n], F.lit("#N/A")).alias(n)
-                           for n in ("abbreviation", "civil", "criminal", "total")])
+    lines = F.split("text", r"\r?\n")
+    rows = sheets.select(_csv_cells(F.get(lines, F.lit(preamble_lines))).alias("header"),
+                         F.explode(F.slice(lines, preamble_lines + 2, F.size(lines))).alias("line"))
+    cells = rows.where(F.col("line") != "").select("header", _csv_cells(F.col("line")).alias("cells"))
+    return cells.select(*[F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name)
+                          for name in ("abbreviation", "civil", "criminal", "total")])
+
+
+def read_pending_caseload_sheet(spark: SparkSession, path: str, preamble_lines: int = 4
+                                ) -> DataFrame:
+    """The pending-caseload sheet's rows as text; ``#N/A`` is null."""
+    rows = caseload_sheet_rows(spark.read.text(path, wholetext=True).toDF("text"), preamble_lines)
+    return rows.select(*[F.nullif(F.col(n) if n == "abbreviation" else trim_white_space(F.col(n)),
+                                  F.lit("#N/A")).alias(n) for n in rows.columns])

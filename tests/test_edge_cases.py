@@ -16,6 +16,9 @@ from docketlens.operators import commissions as commission_ops
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import scope as scope_ops
 from docketlens.operators.cases import parse_dates_strict
+from docketlens.operators.events import case_event_timing
+from docketlens.plans import cases as case_plans
+from docketlens.sources import store
 
 D = dt.date
 
@@ -347,3 +350,42 @@ def test_stopped_reset_of_a_study_is_completed(spark, small_root, scratch, monke
         monkeypatch.setattr(store, "write_table", write)
         study.build_study(spark, small_root, out, PATHWAYS)
         assert rows(out) == rows(whole)
+
+
+def test_overlapping_merge_is_refused(spark, scratch):
+    path = f"{scratch}/overlapping-merges"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "part int, v string")
+    store.write_table(rows, path, partition_by="part")
+    read_version = store.table_version(spark, path)
+    store.replace_partitions(rows.where("part = 1").withColumn("v", F.lit("first")), path, read_version)
+    with pytest.raises(store.OutdatedWrite):
+        store.replace_partitions(rows.where("part = 1").withColumn("v", F.lit("second")), path, read_version)
+    assert {r.v for r in store.read_table(spark, path).collect()} == {"first", "b"}
+
+
+def test_flagged_documents_are_kept_whole(spark, small_root, scratch):
+    path = f"{scratch}/quarantined-documents"
+    report = case_plans.case_quarantine(spark, small_root, path)
+    kept = store.read_table(spark, path)
+    assert set(schemas.CASE_DOC.fieldNames()) < set(kept.columns)
+    assert report.count() == kept.select("row_digest").distinct().count() > 0
+
+
+def test_events_are_whole_words_dated_by_the_earliest_entry(spark):
+    # Made-up docket lines.
+    entry = lambda date, text: {"date_filed": date, "ind": None, "docket_text": text}
+    docket = [entry("2016-03-09", "SETTLEMENT."), entry("03/04/2016", "first settlement, settlement"),
+              entry(None, "Settlement"), entry("2016-01-01", "settlements reached"), entry("2016-01-01", None)]
+    docs = _docs(spark, [_doc("c1", filing_date="2016-03-05", docket=docket), _doc("c2"), _doc("c3", docket=[])])
+    assert [tuple(r) for r in case_event_timing(docs).collect()] == [("c1", "settlement", 3, D(2016, 3, 4), -1)]
+
+
+def test_names_end_the_text_of_a_mention(spark):
+    # Made-up judges.
+    mentions = spark.createDataFrame(
+        [(1, "c", None, "JUDGE Ann \t Lee "), (2, "c", "S1", "Ann Lee"), (3, "c", "S9", "Joann Lee"), (4, "c", None, None)],
+        "line_no long, ucid string, sjid string, entity_text string")
+    crosswalk = spark.createDataFrame([("S1", None), (None, 7)], "sjid string, nid long")
+    bios = spark.createDataFrame([(7, "Ann", "Lee"), (8, "ann", "LEE"), (9, " ", "")], "nid long, first_name string, last_name string")
+    found = judge_ops.unlinked_mention_candidates(mentions, crosswalk, bios).collect()
+    assert sorted(tuple(r) for r in found) == [(1, "c", 7, 2), (1, "c", 8, 2)]
