@@ -25,50 +25,56 @@ _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
 _NO_NULL_MARKER = "\u0000"
 
 
-def _with_corrupt_record(schema: T.StructType) -> T.StructType:
-    """A copy of ``schema`` with the corrupt-record column (``add`` would change it in place)."""
-    return T.StructType(schema.fields + [T.StructField(CORRUPT_RECORD, T.StringType())])
+def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None = None,
+               multiline: bool = False, other_fields: str | None = None) -> DataFrame:
+    """Every document under ``path``, with its text in ``CORRUPT_RECORD`` if it is not readable.
+
+    Documents are parsed whole, so what counts as readable does not depend on
+    the columns a job uses.
+    """
+    fields = schemas.CASE_DOC.fields + list((extra_fields or T.StructType()).fields)
+    schema = T.StructType([*fields, T.StructField(CORRUPT_RECORD, T.StringType())])
+    texts = spark.read.text(path, wholetext=multiline)
+    if not multiline:
+        texts = texts.where(F.trim("value") != "")
+    others = []
+    if other_fields:
+        named = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
+        others = [F.map_filter(named, lambda name, _: ~name.isin([f.name for f in fields])).alias(other_fields)]
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    return texts.select(F.inline(F.array(F.from_json("value", schema, options))), *others)
+
+
+def _unusable() -> Column:
+    """Whether a document is not readable or lacks a required field."""
+    unusable = F.col(CORRUPT_RECORD).isNotNull()
+    for name in schemas.CASE_DOC_REQUIRED:
+        unusable = unusable | F.col(name).isNull()
+    return unusable
 
 
 def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None = None,
-                   multiline: bool = False, corrupt_records: bool = False) -> DataFrame:
+                   multiline: bool = False, corrupt_records: bool = False,
+                   other_fields: str | None = None) -> DataFrame:
     """Read case documents with the declared nested schema (nothing inferred).
 
-    ``extra_fields`` declares additional document fields to keep.  A document
-    that is not valid JSON, or lacks ``ucid`` or ``court``, stops the job;
-    with ``corrupt_records`` such rows are set aside instead (see
-    ``corrupt_case_json``).
+    A document is one line, or with ``multiline`` one file.  ``extra_fields``
+    declares additional document fields to keep; ``other_fields`` names a map
+    column for all fields that are not declared, as text.  A document that does
+    not fit the schema, or lacks ``ucid`` or ``court``, stops the job, whatever
+    columns it uses; with ``corrupt_records`` such rows are set aside instead
+    (see ``corrupt_case_json``).
     """
-    schema = T.StructType(schemas.CASE_DOC.fields + list((extra_fields or T.StructType()).fields))
-    reader = spark.read.option("multiLine", multiline)
+    docs = _case_json(spark, path, extra_fields, multiline, other_fields)
     if corrupt_records:
-        schema = _with_corrupt_record(schema)
-        docs = (reader.option("mode", "PERMISSIVE")
-                .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-                .schema(schema).json(path))
-        required = F.lit(True)
-        for name in schemas.CASE_DOC_REQUIRED:
-            required = required & F.col(name).isNotNull()
-        return docs.where(F.col(CORRUPT_RECORD).isNull() & required).drop(CORRUPT_RECORD)
-    docs = reader.option("mode", "FAILFAST").schema(schema).json(path)
-    return docs.select(*[_required(c) if c in schemas.CASE_DOC_REQUIRED else F.col(c)
-                         for c in docs.columns])
+        return docs.where(~_unusable()).drop(CORRUPT_RECORD)
+    message = F.concat(F.lit("unusable case document: "), F.coalesce(F.substring(CORRUPT_RECORD, 1, 200), "ucid", F.lit("no ucid")))
+    return docs.where(F.when(_unusable(), F.raise_error(message).cast("boolean")).otherwise(True)).drop(CORRUPT_RECORD)
 
 
 def corrupt_case_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The documents ``read_case_json`` sets aside: unreadable or missing a required field."""
-    schema = _with_corrupt_record(schemas.CASE_DOC)
-    docs = (spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_RECORD).schema(schema).json(path))
-    missing = F.lit(False)
-    for name in schemas.CASE_DOC_REQUIRED:
-        missing = missing | F.col(name).isNull()
-    return docs.where(F.col(CORRUPT_RECORD).isNotNull() | missing)
-
-
-def _required(name: str) -> Column:
-    return F.when(F.col(name).isNull(), F.raise_error(
-        F.lit(f"case document without {name}")).cast("string")).otherwise(F.col(name)).alias(name)
+    return _case_json(spark, path, multiline=multiline).where(_unusable())
 
 
 def to_csv_text(df: DataFrame) -> DataFrame:

@@ -138,3 +138,23 @@ def test_biographies_reject_repeated_ids(spark):
     bios = spark.createDataFrame([dict(row, nid=1), dict(row, nid=1)], schemas.JUDGE_BIO)
     with pytest.raises((Py4JJavaError, PySparkException)):
         tables.validate_unique_key(bios, "nid", "judge_bios").collect()
+
+
+def test_json_is_checked_whatever_columns_are_used(spark, scratch):
+    folder = _folder(scratch, "json-wrong-type")
+    with open(os.path.join(folder, "doc.json"), "w") as fh:
+        fh.write('{"ucid": "aaxd;;1:16-cv-1", "court": "aaxd", "docket": "made-up text"}\n')
+    for use in (lambda docs: docs.count(), lambda docs: docs.select("ucid").collect()):
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            use(files.read_case_json(spark, folder))
+    assert files.read_case_json(spark, folder, corrupt_records=True).select("ucid").count() == 0
+    assert files.corrupt_case_json(spark, folder).count() == 1
+
+
+def test_json_document_per_file_keeps_undeclared_fields(spark, scratch):
+    folder = _folder(scratch, "json-files")
+    with open(os.path.join(folder, "doc.json"), "w") as fh:
+        fh.write('{\n "ucid": "aaxd;;1:16-cv-1",\n "court": "aaxd",\n "venue": "made up",\n "pages": {"n": 2}\n}\n')
+    open(os.path.join(folder, "empty.json"), "w").close()
+    docs = files.read_case_json(spark, folder, multiline=True, corrupt_records=True, other_fields="others")
+    assert [(r.ucid, r.others) for r in docs.collect()] == [("aaxd;;1:16-cv-1", {"venue": "made up", "pages": '{"n":2}'})]
