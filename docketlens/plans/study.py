@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlens.operators import reports
 from docketlens.operators.scope import SETTLEMENT, Scope
 from docketlens.plans.catalog import DocketData
 from docketlens.plans.judges import judge_profile_of, study_mentions_of
@@ -59,3 +60,14 @@ def read_study_table(spark: SparkSession, out_root: str, table: str) -> DataFram
     if table not in STUDY_TABLES:
         raise KeyError(table)
     return store.read_table(spark, study_table_path(out_root, table))
+
+
+def stored_nos_report(spark: SparkSession, studies_root: str, study: str = "pathways") -> DataFrame:
+    """Cases per nature-of-suit code of a study stored below ``studies_root``, most frequent first.
+
+    Only the study's stored case index is read.
+    """
+    path = study_table_path(f"{studies_root.rstrip('/')}/{study}", "case_index")
+    if not store.table_exists(spark, path):
+        raise LookupError(f"no stored study named {study}")
+    return reports.nos_histogram(store.read_table(spark, path))
