@@ -162,3 +162,15 @@ def cohort_sizes(tagged: DataFrame, scope_names: DataFrame) -> DataFrame:
                     F.coalesce(F.col("cases"), F.lit(0)).cast("bigint").alias("cases"),
                     F.coalesce(F.col("closed_cases"), F.lit(0)).cast("bigint")
                     .alias("closed_cases")))
+
+
+def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cases that only one of two cohorts holds, or that differ in any column, and how."""
+    def rows(cohort: DataFrame, name: str) -> DataFrame:
+        return cohort.select("ucid", F.struct(*[c for c in after.columns if c != "ucid"]).alias(name))
+
+    change = (F.when(F.col("before").isNull(), "entered").when(F.col("after").isNull(), "left")
+              .otherwise("updated"))
+    return (rows(before, "before").join(rows(after, "after"), on="ucid", how="full")
+            .where(~F.col("before").eqNullSafe(F.col("after")))
+            .select("ucid", change.alias("change")))

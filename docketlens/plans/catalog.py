@@ -3,6 +3,8 @@
 ``DocketData(spark, root)`` reads each table lazily on first use and builds
 shared intermediate results (court dimension, global index, assigned judges)
 once per instance, so a job that needs several of them plans them together.
+Given the path of a stored index, it reads cases from there instead of reducing the
+documents again.
 """
 
 from __future__ import annotations
@@ -15,15 +17,17 @@ from docketlens.operators import cases as case_ops
 from docketlens.operators import courts as court_ops
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import scope as scope_ops
+from docketlens.plans.index_store import read_global_index
 from docketlens.sources import tables
 
 
 class DocketData:
     """Lazy access to the docket tables under ``root`` and shared results."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, index_path: str | None = None):
         self.spark = spark
         self.root = root
+        self.index_path = index_path
 
     # Input tables.
     @cached_property
@@ -67,11 +71,15 @@ class DocketData:
 
     @cached_property
     def index(self) -> DataFrame:
+        if self.index_path:
+            return read_global_index(self.spark, self.index_path, self.court_dim)
         return case_ops.global_index(self.docs, self.court_dim)
 
     @cached_property
     def plain_index(self) -> DataFrame:
         """The index without court, docket and party data, which its scan then skips."""
+        if self.index_path:
+            return self.index.select(*case_ops.PLAIN_COLUMNS)
         return case_ops.latest_versions(case_ops.case_features(self.docs), case_ops.PLAIN_COLUMNS)
 
     @cached_property

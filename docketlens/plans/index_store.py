@@ -2,8 +2,11 @@
 
 The stored index is split into hash buckets of ``ucid``
 (``pmod(xxhash64(ucid), buckets)``), one folder each.  A merge reads and
-rewrites only the buckets its batch has cases in, so its cost follows the
-batch, not the whole index; the other buckets are left as they are.
+rewrites only the buckets its batch has cases in; the other buckets are left as
+they are.
+
+Court data is not stored: it is joined when the index is read, so a change of the
+court directory needs no rewrite.
 """
 
 from __future__ import annotations
@@ -11,10 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens import schemas
 from docketlens.operators.cases import (CASE_FEATURE_COLUMNS, attach_courts, case_features,
-                                        global_index, latest_versions)
-from docketlens.plans.catalog import DocketData
+                                        latest_versions)
 from docketlens.sources import files, store
 
 
@@ -31,40 +32,32 @@ def index_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("ucid"), F.lit(buckets)).cast("int")
 
 
-def _store(index: DataFrame, buckets: int) -> DataFrame:
-    return index.select(*schemas.GLOBAL_INDEX_COLUMNS, index_bucket(buckets).alias(BUCKET_COLUMN))
-
+def _bucketed(cases: DataFrame, buckets: int) -> DataFrame:
+    return cases.select(*CASE_FEATURE_COLUMNS, index_bucket(buckets).alias(BUCKET_COLUMN))
 
-def build_global_index(spark: SparkSession, root: str, out_path: str,
-                       case_json: str | None = None, corrupt_records: bool = False,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Build the index from the tables under ``root`` and replace the stored one.
 
-    With ``case_json`` the documents come from JSON files read with the
-    declared schema (failing on malformed ones unless ``corrupt_records``).
-    Returns the stored index.
-    """
-    data = DocketData(spark, root)
-    docs = (files.read_case_json(spark, case_json, corrupt_records=corrupt_records)
-            if case_json else data.docs)
-    _write_bucketed(global_index(docs, data.court_dim), out_path, buckets)
-    return store.read_table(spark, out_path)
+def _write_bucketed(cases: DataFrame, path: str, buckets: int) -> None:
+    store.write_table(_bucketed(cases, buckets), path, partition_by=BUCKET_COLUMN,
+                      properties={BUCKETS_PROPERTY: str(buckets)})
 
 
-def _write_bucketed(index: DataFrame, path: str, buckets: int) -> None:
-    store.write_table(_store(index, buckets), path, partition_by=BUCKET_COLUMN,
-                      properties={BUCKETS_PROPERTY: str(buckets)})
+def read_global_index(spark: SparkSession, path: str, court_dim: DataFrame) -> DataFrame:
+    """The stored index with today's court data."""
+    return attach_courts(store.read_table(spark, path).select(*CASE_FEATURE_COLUMNS), court_dim)
 
 
-def merge_documents(index: DataFrame, new_docs: DataFrame, court_dim: DataFrame) -> DataFrame:
-    """The index after merging ``new_docs``: per case the latest version wins.
+def build_global_index(docs: DataFrame, court_dim: DataFrame, path: str,
+                       buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Store the index of ``docs`` at ``path``, replacing an earlier one, and return it.
 
-    Stored rows carry every feature column, so their version key is recomputed
-    exactly as for new documents; merging the same batch twice changes nothing.
+    Without ``buckets`` it is stored whole, for an index that takes no merges.
     """
-    stored = index.select(*CASE_FEATURE_COLUMNS)
-    incoming = case_features(new_docs).select(*CASE_FEATURE_COLUMNS)
-    return attach_courts(latest_versions(stored.unionByName(incoming)), court_dim)
+    cases = latest_versions(case_features(docs))
+    if buckets:
+        _write_bucketed(cases, path, buckets)
+    else:
+        store.write_table(cases, path)
+    return read_global_index(docs.sparkSession, path, court_dim)
 
 
 def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFrame,
@@ -79,29 +72,36 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
     applies when the index is first written; later merges keep the stored
     bucketing.  Returns the stored index.
     """
+    incoming = case_features(new_docs).select(*CASE_FEATURE_COLUMNS)
     if not store.table_exists(spark, index_path):
-        fresh = attach_courts(latest_versions(case_features(new_docs)), court_dim)
-        _write_bucketed(fresh, index_path, buckets)
-        return store.read_table(spark, index_path)
+        return build_global_index(new_docs, court_dim, index_path, buckets)
     if store.partition_column(spark, index_path) != BUCKET_COLUMN:
         # An index stored whole (without buckets) is merged whole, once, and
         # stored in buckets from then on.
-        merged = merge_documents(store.read_table(spark, index_path), new_docs, court_dim)
-        _write_bucketed(merged, index_path, buckets)
-        return store.read_table(spark, index_path)
+        stored = store.read_table(spark, index_path).select(*CASE_FEATURE_COLUMNS)
+        _write_bucketed(latest_versions(stored.unionByName(incoming)), index_path, buckets)
+        return read_global_index(spark, index_path, court_dim)
     read_version = store.table_version(spark, index_path)
     count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
     # One row per touched bucket: at most ``count`` rows reach the driver.  Only
     # the batch's ucid column is read for it.
     touched = sorted(str(r[0]) for r in
                      new_docs.select(index_bucket(count)).distinct().collect())
-    incoming = case_features(new_docs)
-    if not touched:
-        return store.read_table(spark, index_path)
-    stored = store.read_table(spark, index_path, partitions=touched)
-    merged = attach_courts(latest_versions(
-        stored.select(*CASE_FEATURE_COLUMNS).unionByName(incoming.select(*CASE_FEATURE_COLUMNS))),
-        court_dim)
-    store.replace_partitions(_store(merged, count), index_path, read_version)
-    return store.read_table(spark, index_path)
+    if touched:
+        stored = store.read_table(spark, index_path, partitions=touched).select(*CASE_FEATURE_COLUMNS)
+        merged = latest_versions(stored.unionByName(incoming))
+        store.replace_partitions(_bucketed(merged, count), index_path, read_version)
+    return read_global_index(spark, index_path, court_dim)
+
 
+def ingest_case_files(spark: SparkSession, folder: str, index_path: str, court_dim: DataFrame,
+                      quarantine_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge a folder tree of JSON files, one case document each, into the stored index.
+
+    The paths of files that hold no usable document are kept in a table at
+    ``quarantine_path``.  Returns the stored index; ingesting a folder again
+    changes nothing.
+    """
+    store.write_table(files.unusable_case_files(spark, folder), quarantine_path)
+    docs = files.read_case_json(spark, folder, multiline=True, corrupt_records=True)
+    return upsert_global_index(spark, index_path, docs, court_dim, buckets)

@@ -480,6 +480,10 @@ ASSIGNED_WITH_COMMISSION_SQL = f"WITH {_COMMISSIONS} SELECT * FROM commission"
 COUNTS_WITH_ASSIGNED_SQL = f"""WITH {_COMMISSIONS}
 SELECT {_PROFILE_COLUMNS} FROM counts_pivot p LEFT JOIN commission c ON c.ucid = p.ucid"""
 
+# A study's profile is the profile of its cases.
+BUILD_ALL_STUDIES_SQL = f"""
+SELECT s.scope_name, p.* FROM ({SCOPE_PREDICATE_SQL}) s JOIN ({COUNTS_WITH_ASSIGNED_SQL}) p ON p.ucid = s.ucid"""
+
 NOS_BY_APPOINTING_PARTY_SQL = f"""WITH {_COMMISSIONS}
 SELECT g.nature_suit_code, c.fjc_party_of_appointing_pres, count(*) AS cases
 FROM global_index g JOIN commission c ON c.ucid = g.ucid

@@ -8,16 +8,27 @@ table never describes an older cohort.  Each write is atomic (see ``docketlens.s
 stopped part way leaves the tables it finished plus uncommitted leftovers,
 and running it again completes the rest, ending with the same tables as one
 uninterrupted run.
+
+Studies can be built from the stored index (``docketlens.plans.index_store``)
+instead of the documents.  The case index then records the index's version too, so a
+study is rebuilt when the index has changed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docketlens import schemas
 from docketlens.operators import reports
-from docketlens.operators.scope import SETTLEMENT, Scope
+from docketlens.operators.scope import SETTLEMENT, Scope, tag_scopes
 from docketlens.plans.catalog import DocketData
+from docketlens.plans.index_store import build_global_index, upsert_global_index
 from docketlens.plans.judges import judge_profile_of, study_mentions_of
+from docketlens.session import scratch_folder
 from docketlens.sources import store
 
 STUDY_TABLES = ("case_index", "judges", "processed_judges")
@@ -30,31 +41,102 @@ def study_table_path(out_root: str, table: str) -> str:
     return f"{out_root.rstrip('/')}/{table}"
 
 
-def build_study(spark: SparkSession, root: str, out_root: str, scope: Scope = SETTLEMENT,
-                reset: bool = False) -> DataFrame:
-    """Write the study tables under ``out_root``; returns (table_name, rows) per table."""
-    data = DocketData(spark, root)
+def _write_study(data: DocketData, cases: DataFrame, out_root: str, reset: bool = False) -> None:
+    """Write the study tables of ``cases`` that are missing or outdated, or all with ``reset``."""
+    spark = data.spark
     paths = {t: study_table_path(out_root, t) for t in STUDY_TABLES}
 
     def build(table: str) -> DataFrame:
         if table == "case_index":
-            return scope.apply(data.index)
+            return cases
         cohort = store.read_table(spark, paths["case_index"])
         if table == "judges":
             return study_mentions_of(data, cohort)
         return judge_profile_of(data, cohort, store.read_table(spark, paths["judges"]))
 
-    parent = None
+    parent = store.table_version(spark, data.index_path) if data.index_path else None
     for table in STUDY_TABLES:
         made_from = store.table_properties(spark, paths[table]).get(MADE_FROM)
         if reset or not store.table_exists(spark, paths[table]) or parent and made_from != parent:
-            store.write_table(build(table), paths[table], properties={MADE_FROM: parent or "index"})
+            store.write_table(build(table), paths[table], properties={MADE_FROM: parent or "documents"})
         parent = store.table_version(spark, paths[table])
 
-    counts = [(t, store.read_table(spark, paths[t]).count()) for t in STUDY_TABLES]
+
+def build_study(spark: SparkSession, root: str, out_root: str, scope: Scope = SETTLEMENT,
+                reset: bool = False, index_path: str | None = None) -> DataFrame:
+    """Write the study tables under ``out_root``; returns (table_name, rows) per table.
+
+    With ``index_path`` the cases come from the index stored there.
+    """
+    data = DocketData(spark, root, index_path)
+    _write_study(data, scope.apply(data.index), out_root, reset)
+    counts = [(t, read_study_table(spark, out_root, t).count()) for t in STUDY_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def study_folder(studies_root: str, study: str) -> str:
+    """The folder of a study below ``studies_root``; different names never share one."""
+    return f"{studies_root.rstrip('/')}/study-{quote(study, safe='')}"
+
+
+def build_all_studies(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the index once, build every declared study from it, and return their judge profiles.
+
+    The index and a folder per study are written below ``out_root`` (default: a new
+    folder in the shared scratch space).  A scope with a bad date gets a study
+    without cases.  Rows are those of each study's judge profile after its ``scope_name``.
+    """
+    out_root = out_root or scratch_folder(spark, "studies")
+    index_path = f"{out_root.rstrip('/')}/index"
+    documents = DocketData(spark, root)
+    build_global_index(documents.docs, documents.court_dim, index_path, buckets=None)
+    data = DocketData(spark, root, index_path)
+    profiles = []
+    # One short row per declared study reaches the driver; each study has tables of its own.
+    for row in data.scope_table.select("scope_name").distinct().toLocalIterator():
+        scope = data.scope_table.where(F.col("scope_name") == row.scope_name)
+        folder = study_folder(out_root, row.scope_name)
+        _write_study(data, tag_scopes(data.index, scope, schemas.GLOBAL_INDEX_COLUMNS).drop("scope_name"), folder)
+        profile = read_study_table(spark, folder, "processed_judges")
+        profiles.append(profile.select(F.lit(row.scope_name).alias("scope_name"), "*"))
+    none = spark.createDataFrame([], schemas.JUDGE_PROFILE).select(F.lit("").alias("scope_name"), "*")
+    return reduce(DataFrame.unionByName, profiles or [none])
+
+
+def refresh_study(spark: SparkSession, root: str, out_root: str, index_path: str,
+                  new_docs: DataFrame, scope: Scope = SETTLEMENT) -> DataFrame:
+    """Merge a crawl into the stored index, rebuild the study, and report its changed cases.
+
+    Returns ``ucid`` and ``change``: ``entered``, ``left`` or ``updated``.  After a
+    stop, running it again completes the study.
+    """
+    before = read_study_table(spark, out_root, "case_index")
+    upsert_global_index(spark, index_path, new_docs, DocketData(spark, root).court_dim)
+    build_study(spark, root, out_root, scope, index_path=index_path)
+    return reports.changed_cases(before, read_study_table(spark, out_root, "case_index"))
+
+
+def reset_and_verify(spark: SparkSession, root: str, out_root: str, scope: Scope,
+                     fresh_root: str | None = None) -> DataFrame:
+    """Rebuild a stored study for a new scope and compare it with one built from nothing.
+
+    One row per table: ``old_rows`` before, ``rows`` and distinct ``cases`` after,
+    and ``stale_rows``, those that only one of the rebuilt and the new table has.
+    The new study is written to ``fresh_root`` (default: the shared scratch space).
+    """
+    fresh_root = fresh_root or scratch_folder(spark, "fresh-study")
+    old = {t: read_study_table(spark, out_root, t).count() for t in STUDY_TABLES}
+    build_study(spark, root, out_root, scope, reset=True)
+    build_study(spark, root, fresh_root, scope)
+    report = []
+    for table in STUDY_TABLES:
+        rebuilt, fresh = (read_study_table(spark, folder, table) for folder in (out_root, fresh_root))
+        stale = rebuilt.exceptAll(fresh).count() + fresh.exceptAll(rebuilt).count()
+        report.append((table, old[table], rebuilt.count(), rebuilt.select("ucid").distinct().count(), stale))
+    return spark.createDataFrame(
+        report, "table_name string, old_rows bigint, rows bigint, cases bigint, stale_rows bigint")
+
+
 def read_study_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A stored study table by name (``case_index``, ``judges``, ``processed_judges``)."""
     if table not in STUDY_TABLES:

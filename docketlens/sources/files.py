@@ -16,6 +16,7 @@ from docketlens import schemas
 from docketlens.functions.dates import trim_white_space, with_parsed_dates
 
 CORRUPT_RECORD = "_corrupt_record"
+FILE_PATH = "_file_path"
 # Text form of timestamps in CSV files.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
@@ -34,7 +35,7 @@ def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None
     """
     fields = schemas.CASE_DOC.fields + list((extra_fields or T.StructType()).fields)
     schema = T.StructType([*fields, T.StructField(CORRUPT_RECORD, T.StringType())])
-    texts = spark.read.text(path, wholetext=multiline)
+    texts = spark.read.text(path, wholetext=multiline, recursiveFileLookup=True)
     if not multiline:
         texts = texts.where(F.trim("value") != "")
     others = []
@@ -42,7 +43,8 @@ def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None
         named = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
         others = [F.map_filter(named, lambda name, _: ~name.isin([f.name for f in fields])).alias(other_fields)]
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    return texts.select(F.inline(F.array(F.from_json("value", schema, options))), *others)
+    return texts.select(F.inline(F.array(F.from_json("value", schema, options))), *others,
+                        F.col("_metadata.file_path").alias(FILE_PATH))
 
 
 def _unusable() -> Column:
@@ -58,7 +60,8 @@ def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType |
                    other_fields: str | None = None) -> DataFrame:
     """Read case documents with the declared nested schema (nothing inferred).
 
-    A document is one line, or with ``multiline`` one file.  ``extra_fields``
+    A document is one line, or with ``multiline`` one file; files are looked for in
+    subfolders too.  ``extra_fields``
     declares additional document fields to keep; ``other_fields`` names a map
     column for all fields that are not declared, as text.  A document that does
     not fit the schema, or lacks ``ucid`` or ``court``, stops the job, whatever
@@ -67,14 +70,19 @@ def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType |
     """
     docs = _case_json(spark, path, extra_fields, multiline, other_fields)
     if corrupt_records:
-        return docs.where(~_unusable()).drop(CORRUPT_RECORD)
+        return docs.where(~_unusable()).drop(CORRUPT_RECORD, FILE_PATH)
     message = F.concat(F.lit("unusable case document: "), F.coalesce(F.substring(CORRUPT_RECORD, 1, 200), "ucid", F.lit("no ucid")))
-    return docs.where(F.when(_unusable(), F.raise_error(message).cast("boolean")).otherwise(True)).drop(CORRUPT_RECORD)
+    return docs.where(F.when(_unusable(), F.raise_error(message).cast("boolean")).otherwise(True)).drop(CORRUPT_RECORD, FILE_PATH)
 
 
 def corrupt_case_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The documents ``read_case_json`` sets aside: unreadable or missing a required field."""
-    return _case_json(spark, path, multiline=multiline).where(_unusable())
+    return _case_json(spark, path, multiline=multiline).where(_unusable()).drop(FILE_PATH)
+
+
+def unusable_case_files(spark: SparkSession, path: str) -> DataFrame:
+    """Paths of the files below ``path`` that ``read_case_json`` sets aside, one document per file."""
+    return _case_json(spark, path, multiline=True).where(_unusable()).select(F.col(FILE_PATH).alias("path"))
 
 
 def to_csv_text(df: DataFrame) -> DataFrame:

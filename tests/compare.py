@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("case_docs", "judge_mentions", "judge_crosswalk", "judge_bios", "court_directory",
-          "pending_caseload", "study_scopes", "caseload_sheet")
+          "pending_caseload", "study_scopes", "caseload_sheet", "case_files")
 
 
 def normalize(value):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from docketlens.plans import cases, judges, scopes, sql
+from docketlens.plans import cases, judges, scopes, sql, study
 from tests.compare import diff, duckdb_rows, spark_rows
 
-PLAN_MODULES = (cases, judges, scopes)
+PLAN_MODULES = (cases, judges, scopes, study)
 
 
 def _with_sql():
