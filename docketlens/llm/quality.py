@@ -4,6 +4,9 @@ One Zstandard dictionary is built from texts labelled good, one from texts label
 bad.  A text is compressed with each; the difference of the compressed sizes, in
 relation to the text's length, says which it resembles.  A logistic curve fitted to
 labelled texts that went into neither dictionary turns the difference into a score.
+
+All of a text is compressed, but piece by piece: a long text compressed in one go
+finds its matches in itself, and the dictionaries would hardly count.
 """
 
 from __future__ import annotations
@@ -17,10 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlens.llm import arrays
 from docketlens.llm.logistic import fit_line, sigmoid
+from docketlens.llm.storage import saved
 
-#: Labelled texts of each class that are used for fitting, and the bytes taken of each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 2_000, 4_000
+#: Labelled texts of each class that are used for fitting.
+SAMPLE_TEXTS = 2_000
+#: Bytes of text compressed at once, and pieces of this size that a dictionary is trained on at most.
+PIECE_BYTES, SAMPLE_PIECES = 4_000, 2_000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 
@@ -35,7 +42,12 @@ class QualityModel:
     def differences(self, texts: list[bytes]) -> np.ndarray:
         """How much shorter each text gets with the good dictionary than with the bad one, per byte."""
         good, bad = _compressor(self.good), _compressor(self.bad)
-        return np.array([(len(bad.compress(x)) - len(good.compress(x))) / (len(x) + 16) for x in texts])
+
+        def gain(text: bytes) -> int:
+            parts = [text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+            return sum(len(bad.compress(x)) - len(good.compress(x)) for x in parts)
+
+        return np.array([gain(x) / (len(x) + 16) for x in texts])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         return sigmoid(self.slope * self.differences(texts) + self.offset)
@@ -50,26 +62,45 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
     """Fits a model to texts labelled 1 (good) or 0 (bad).
 
-    At most `SAMPLE_TEXTS` texts of each class are used, those with the lowest hashes,
-    so the same table gives the same model.  Half of them make the dictionaries, and
-    half the curve.  Rows without text or label are left out.  With fewer than eight
-    texts of a class, the score is 0.5 for all texts.
+    At most `SAMPLE_TEXTS` different texts of each class are used, those with the lowest
+    hashes, so the same table gives the same model.  Half of them make the dictionaries,
+    from pieces of all their parts, and half the curve.  Rows without text or label are
+    left out.  With fewer than eight texts of a class, the score is 0.5 for all texts.
     """
-    known = labelled.select(F.substring(F.encode(F.col(text), "utf-8"), 1, SAMPLE_BYTES).alias("data"), F.col(label).cast("int").alias("label"))
-    known = known.where("length(data) > 0 and label in (0, 1)")
-    samples = {}
-    for kind in (0, 1):
-        rows = known.where(F.col("label") == kind).orderBy(F.xxhash64("data")).limit(SAMPLE_TEXTS).collect()
-        samples[kind] = [bytes(row.data) for row in rows]
-    if min(map(len, samples.values())) < 8:
+    known = labelled.select(F.encode(F.col(text), "utf-8").alias("data"), F.col(label).cast("int").alias("label"))
+    known = known.where("length(data) > 0 and label in (0, 1)").withColumn("hash", F.xxhash64("data"))
+    hashes = known.select("label", "hash").distinct()
+    picked = [[row.hash for row in hashes.where(F.col("label") == kind).orderBy("hash").limit(SAMPLE_TEXTS).collect()] for kind in (0, 1)]
+    if min(map(len, picked)) < 8:
         return QualityModel(b"", b"", 0.0, 0.0)
-    bad, good = (_dictionary(samples[kind][::2]) for kind in (0, 1))
-    plain = QualityModel(good, bad, 1.0, 0.0)
-    values = [plain.differences(samples[kind][1::2]) for kind in (0, 1)]
-    slope, offset = fit_line(np.concatenate(values), np.repeat([0.0, 1.0], [len(v) for v in values]))
+    roles = [(kind, value, i % 2 == 1) for kind in (0, 1) for i, value in enumerate(picked[kind])]
+    roles = labelled.sparkSession.createDataFrame(roles, "label int, hash long, curve boolean")
+    sample = saved(known.join(F.broadcast(roles), ["label", "hash"]).dropDuplicates(["label", "hash"]))
+
+    bad, good = (_dictionary(_pieces(sample.where((F.col("label") == kind) & ~F.col("curve")))) for kind in (0, 1))
+    values = _differences(sample.where("curve"), QualityModel(good, bad, 1.0, 0.0)).orderBy("label", "difference").toPandas()
+    slope, offset = fit_line(values["difference"].to_numpy(), values["label"].to_numpy(float))
     return QualityModel(good, bad, slope, offset)
 
 
+def _pieces(texts: DataFrame) -> list[bytes]:
+    """Pieces of the texts; if there are too many, each has the same chance, wherever in a text it lies."""
+    starts = F.sequence(F.lit(1), F.length("data"), F.lit(PIECE_BYTES))
+    cut = F.transform(starts, lambda at: F.struct(F.xxhash64("hash", at).alias("rank"), F.substring("data", at, F.lit(PIECE_BYTES)).alias("data")))
+    pieces = texts.select(F.explode(cut).alias("piece")).select("piece.*")
+    return [bytes(row.data) for row in pieces.orderBy("rank").limit(SAMPLE_PIECES).collect()]
+
+
+def _differences(texts: DataFrame, model: QualityModel) -> DataFrame:
+    """label and difference of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.pieces(batches, "data"):
+            yield pa.record_batch({"label": batch["label"], "difference": pa.array(model.differences(batch["data"].to_pylist()), pa.float64())})
+
+    return texts.select("label", "data").mapInArrow(run, "label int, difference double")
+
+
 def _dictionary(samples: list[bytes]) -> bytes:
     """A trained dictionary, or the samples themselves where there are too few to train one."""
     try:

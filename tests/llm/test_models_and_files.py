@@ -93,6 +93,19 @@ def test_quality_is_learned(spark, no_docs):
     assert quality.score(no_docs, quality.fit(no_docs.withColumn("quality", F.lit(1)))).count() == 0
 
 
+def test_quality_is_learned_from_all_parts_of_long_texts(spark):
+    """In these invented texts, good and bad ones differ only after their first 5,000 bytes."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(240):
+        start, end = (" ".join(made_up_prose(rng, ()) for _ in range(n)) for n in (26, 20))
+        assert len(start) > 5000
+        rows.append((i, start + " " + (end if i % 2 else " | ".join(w.upper() + "!!" for w in end.split())), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    found = {r.doc_id: r.predicted for r in quality.score(table, quality.fit(table.where("doc_id < 120"))).collect()}
+    assert np.mean([found[i] == y for i, _, y in rows[120:]]) > 0.97
+
+
 def test_insults_count_and_mentions_of_groups_do_not(spark, no_docs, monkeypatch):
     """In these invented texts, insulting ones name one group more often than others."""
     rng = random.Random(4)
