@@ -17,7 +17,8 @@ groups of related classes, within which full sets are compared.  A class that ha
 joined a component is not compared again.  Large groups are cut into blocks, and
 every pair of blocks is compared in a task of its own.
 
-A class is known by a 64-bit hash of its set.
+A class is known by a 64-bit hash of its set.  Its text is that of one of its rows,
+found by the row's own number, since ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -51,22 +52,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component, the row with the smallest id is kept; of rows that share an id and a
     text, all are.  A null id is passed through; its row is kept if no linked row has an id.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = saved(docs.mapInArrow(lambda batches: _describe(batches, shingle), "doc_id long, n_shingles long, class long, signature binary"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    described = saved(docs.mapInArrow(lambda batches: _describe(batches, shingle), "row long, doc_id long, text string, n_shingles long, class long, signature binary"))
     filled = described.where("n_shingles > 0")
-    classes = saved(filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature")))
-    links = _links(docs, classes, shingle, percent)
+    classes = saved(filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature")))
+    links = _links(described.select("row", "text"), classes, shingle, percent)
     component = connected_components(links).withColumnRenamed("node", "class")
     lowest = classes.join(component, "class").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     linked = component.join(lowest, "component").select("class", "linked_id")
     own = classes.select("class", F.col("doc_id").alias("own_id"))
     named = saved(own.join(linked, "class", "left").select("class", F.coalesce("linked_id", "own_id").alias("component_id")))
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    result = described.drop("signature").join(named, "class", "left").select("doc_id", "n_shingles", component_id.alias("component_id"))
+    result = described.drop("signature", "text").join(named, "class", "left").select("doc_id", "n_shingles", component_id.alias("component_id"))
     return result.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (u, v) between classes that connect all classes with similar sets."""
     count = classes.count()
     bits = (count * CHUNKS * CHUNK_VALUES // BUCKET_KEYS).bit_length()
@@ -83,10 +84,10 @@ def _links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> D
     pairs = F.filter(pairs, lambda pair: pair["low"] < pair["high"])
     alone = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("low"), F.lit(-1).cast("long").alias("high")))
     placed = related.join(sizes.withColumn("blocks", blocks), "component").withColumn("mine", mine)
-    placed = placed.select("class", "doc_id", F.when(F.col("blocks") > 1, F.col("component")).alias("group"), F.when(F.col("blocks") > 1, pairs).otherwise(alone).alias("tasks"))
+    placed = placed.select("class", "row", F.when(F.col("blocks") > 1, F.col("component")).alias("group"), F.when(F.col("blocks") > 1, pairs).otherwise(alone).alias("tasks"))
 
     # A merge join at every size: the related classes grow with the table.
-    texts = docs.join(placed.hint("merge"), docs["doc_id"].eqNullSafe(placed["doc_id"])).select("class", "group", "tasks", "text")
+    texts = texts.join(placed.hint("merge"), "row").select("class", "group", "tasks", "text")
     sets = texts.mapInArrow(lambda batches: _sets(batches, shingle), "class long, group long, tasks array<struct<low: long, high: long>>, shingles binary")
     dealt = sets.select("class", "group", F.explode("tasks").alias("task"), "shingles")
     return saved(dealt.groupBy("group", "task").applyInArrow(lambda table: _compare(table, percent), "u long, v long"))
@@ -125,7 +126,9 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             classes[filled] = arrays.mix(np.add.reduceat(arrays.mix(found), starts) + sizes[filled].astype(np.uint64))
         yield pa.record_batch(
             {
+                "row": batch["row"],
                 "doc_id": batch["doc_id"],
+                "text": batch["text"],
                 "n_shingles": pa.array(sizes),
                 "class": pa.array(classes.view(np.int64)),
                 "signature": _binary(signature),

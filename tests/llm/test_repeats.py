@@ -95,6 +95,14 @@ def test_near_copies_form_components(docs, pairs, length, block, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_different_texts_may_share_an_id(spark, texts):
+    a, b, c, d, e = [t for t in texts[::3] if t and len(t) > 500][:5]
+    rows = [(1, a), (1, b), (1, e), (2, a + " more"), (3, b + " more"), (None, c), (None, d), (4, c + " more"), (5, d + " more"), (6, e + " more")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.component_id, r.kept) for r in found if (r.doc_id or 0) > 1} == {2: (1, False), 3: (1, False), 4: (4, True), 5: (5, True), 6: (1, False)}
+    assert sorted(r.component_id for r in found if r.doc_id is None) == [4, 5]
+
+
 def test_odd_ids_and_empty_tables(odd_ids, no_docs):
     cut = defaultdict(list)
     for r in substring_dedup.remove_repeated_windows(odd_ids).collect():
