@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a table of distinct words.
 
-A text splits into words before any merging, so a word's ids never depend on its
-neighbours.  Each task keeps a table of the words it has met; a word is encoded
+A text splits at special tokens, and what lies between them into words, before any
+merging, so a word's ids never depend on its neighbours.  Each task keeps a table of the words it has met; a word is encoded
 once, and the ids of a text are read from the table by the positions of its words.
 Decoding looks up each id's bytes in the table of pieces.
 """
@@ -89,16 +89,16 @@ class WordTable:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [regex.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]]
-        self.word = regex.compile("|".join([*sorted(special, key=len, reverse=True), self._unless(special)]))
+        self.special = regex.compile(f"({'|'.join(sorted(special, key=len, reverse=True))})") if special else None
+        self.word = regex.compile(WORD)
         self.clear()
 
-    @staticmethod
-    def _unless(special: list[str]) -> str:
-        """The pattern of a word that stops before a special token."""
-        if not special:
-            return WORD
-        stop = f"(?!{'|'.join(special)})"
-        return WORD.replace(rf" ?[^{_SPACE}\p{{L}}\p{{N}}]+", rf" ?(?:{stop}[^{_SPACE}\p{{L}}\p{{N}}])+")
+    def split(self, text: str) -> list[str]:
+        """The words and special tokens of a text; a word's pattern does not see past a special token."""
+        parts = self.special.split(text) if self.special else [text]
+        if len(parts) == 1:
+            return self.word.findall(text)
+        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self.word.findall(part))]
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
@@ -109,7 +109,7 @@ class WordTable:
         """The ids of all texts, and the offsets between texts."""
         if len(self.numbers) > TABLE_WORDS:
             self.clear()
-        split = [self.word.findall(text) if text else [] for text in texts]
+        split = [self.split(text) if text else [] for text in texts]
         new = list(dict.fromkeys(word for words in split for word in words if word not in self.numbers))
         if new:
             found = []

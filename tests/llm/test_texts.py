@@ -83,7 +83,7 @@ def vocabulary():
 
 def test_tokens_equal_the_tokenizers_library(spark, docs, pairs, vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary)
-    odd = ["a <|endoftext|> b<|endoftext|><|endoftext|>!<|endoftext|>", " <|endoftext|>", "<|endoftext", "it's  we'll \n\n x\x1c\x1d y\x85", "!!<<|endoftext|>|>", "日本語 emoji 👩‍👩‍👧 ½ ²", "tabs\t\t\tand   spaces   "]
+    odd = ["a\n\n<|endoftext|>b", "a  <|endoftext|>  \n<|endoftext|>\t\t", "a <|endoftext|> b<|endoftext|><|endoftext|>!<|endoftext|>", " <|endoftext|>", "<|endoftext", "it's  we'll \n\n x\x1c\x1d y\x85", "!!<<|endoftext|>|>", "日本語 emoji 👩‍👩‍👧 ½ ²", "tabs\t\t\tand   spaces   "]
     more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
     encoded = bpe.encode(docs.select("doc_id", "text").union(more), vocabulary)
     found = {r.doc_id: r for r in bpe.decode(encoded, vocabulary).collect()}
