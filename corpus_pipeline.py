@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
+    """Documents without ten consecutive words of a benchmark item, and that are not mostly a shorter one."""
     return decontamination.drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 

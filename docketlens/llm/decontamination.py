@@ -49,7 +49,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10) -> DataFrame:
-    """The rows, with all their columns, whose text holds no window of any item."""
+    """The rows, with all their columns, whose text is not taken from an item.
+
+    A text that holds `window` consecutive words of an item goes.  An item of fewer
+    words, such as a one-word answer, may well occur in any text; it only counts
+    against one of which it makes up more than half.
+    """
     for block in _blocks(items, item_id, item_text):
         docs = docs.mapInArrow(_filter(block, window, text), docs.schema)
     return docs
@@ -61,11 +66,14 @@ def _blocks(items: DataFrame, item_id: str, item_text: str) -> list[list[tuple[s
 
 
 def _filter(block: list[tuple[str | None, str | None]], window: int, text: str):
+    def taken(words: str, automaton: ahocorasick.Automaton) -> bool:
+        return any(size == window or 2 * size > len(words) for _, (size, _) in automaton.iter(words))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, automaton = _automaton(tuple(block), window)
         for batch in arrays.pieces(batches, text):
             coded = (_coded(x, letters) for x in batch[text].cast(pa.binary()).to_pylist())
-            yield batch.filter(pa.array([not (x and len(automaton)) or next(automaton.iter(x), None) is None for x in coded], pa.bool_()))
+            yield batch.filter(pa.array([not (x and len(automaton) and taken(x, automaton)) for x in coded], pa.bool_()))
 
     return run
 

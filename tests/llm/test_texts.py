@@ -75,6 +75,15 @@ def test_benchmark_words_are_found(spark, docs, pairs, at_once, monkeypatch):
         assert marked == [w[k] for k in sorted(hit)]
 
 
+def test_short_items_only_count_against_short_texts(spark):
+    """Benchmark items and documents are made up for this test."""
+    long = "which river runs past the old mill before it meets the sea"
+    items = spark.createDataFrame([(1, "Paris"), (2, "the"), (3, long), (4, None)], "item_id long, text string")
+    rows = [(1, "We took the train to Paris and the night bus back"), (2, "Paris!"), (3, f"Quiz: {long}?"), (4, "the the the"), (5, None), (6, "the mill")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [1, 4, 5, 6]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
