@@ -69,7 +69,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     old = F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS))
-    rows = sharding.reshard(docs, old, size, F.col("doc_id"), SHARDS)
+    # Ids may be null or repeat; a row's place in its file tells it from others, whenever it is read.
+    key = F.struct("doc_id", "_metadata.file_name", "_metadata.row_index")
+    rows = sharding.reshard(docs, old, size, key, SHARDS)
     return rows.select(
         "row.doc_id",
         "size",

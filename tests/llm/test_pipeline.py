@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from docketlens.llm import queries
 
@@ -31,6 +33,15 @@ def test_every_document_has_one_row(spark, odd_root):
     assert queries.page_archives(spark, odd_root).where("intact").count() == pages
 
 
+def test_rows_without_id_spread_over_shards(spark, scratch):
+    folder = f"{scratch}/rows_without_id"
+    doc_id = F.when(F.col("id") % 2 == 0, F.col("id"))
+    spark.range(4000).select(doc_id.alias("doc_id"), F.lit("the same text").alias("text")).write.parquet(f"{folder}/documents.parquet")
+    found = queries.document_shards(spark, folder)
+    assert found.select("shard", "slot").distinct().count() == found.count() == 4000
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} <= set(range(248, 253))
+
+
 def test_vocabulary_path_is_a_parameter(spark, small_root):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert queries.document_tokens(spark, small_root, path).where("n_tokens > 0").count() > 0
