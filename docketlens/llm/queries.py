@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.llm import bpe, decontamination, exact_dedup, near_dedup, quality, repeat_index, sharding, substring_dedup, toxicity, warc
+from docketlens.llm import bpe, decontamination, exact_dedup, lexical_search, near_dedup, packing, quality, repeat_index, sharding, substring_dedup, toxicity, warc
 from docketlens.session import scratch_folder
 
 #: Labelled documents of each class that a classifier learns from at most.
@@ -138,3 +138,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document without passages of 13 words or more that an earlier one has."""
     found = substring_dedup.remove_repeated_windows(table(spark, root, "documents"), window=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 1,024, with a digest of each piece."""
+    pieces = packing.pack(table(spark, root, "documents"), vocabulary(tokenizer))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by the words they share."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), top=50)
