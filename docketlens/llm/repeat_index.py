@@ -118,7 +118,8 @@ class Contexts:
         self.at = at[new]
         self.until = at[np.append(new[1:], len(at)) - 1] if len(at) else at
         contents = prefix.spans(self.at, self.until + length)
-        anchors = grams[anchor[new]]
+        # Smallest hashes lie close together; mixed, they spread evenly over the buckets.
+        anchors = arrays.mix(grams[anchor[new]])
         order = np.lexsort((contents, anchors))
         anchors, contents = anchors[order], contents[order]
         fresh = np.ones(len(order), bool)
@@ -249,19 +250,22 @@ def _suffixes(symbols: np.ndarray, owner: np.ndarray, total: int) -> tuple[np.nd
     tie = np.where(alive, 0, owner + 1)
     order = np.lexsort((tie, key))
     key, tie = key[order], tie[order]
-    new = np.append(False, (key[1:] != key[:-1]) | (tie[1:] != tie[:-1]))
+    new = np.append(True, (key[1:] != key[:-1]) | (tie[1:] != tie[:-1]))
+    places, rank = np.arange(total), np.empty(total, np.int32)
     levels, span = [], 7
     while True:
-        rank = np.empty(total, np.int32)
-        rank[order] = np.cumsum(new)
-        if rank[order[-1]] == total - 1:
+        # A group of equal substrings has the place of its first as rank; only groups of several are sorted on.
+        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0))
+        places = places[~new | np.append(~new[1:], False)]
+        if not len(places):
             return order, levels
-        levels.append((span, rank))
-        key = rank.astype(np.int64) * (total + 1)
-        key[: total - span] += rank[span:] + 1
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        new = np.append(False, key[1:] != key[:-1])
+        levels.append((span, rank.copy()))
+        tied = order[places]
+        after = tied + span
+        key = rank[tied].astype(np.int64) * (total + 1) + np.where(after < total, rank[np.minimum(after, total - 1)] + 1, 0)
+        sort = np.argsort(key, kind="stable")
+        order[places], key = tied[sort], key[sort]
+        new = np.append(True, key[1:] != key[:-1])
         span *= 2
 
 
