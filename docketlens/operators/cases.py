@@ -9,18 +9,22 @@ and a case with very many copies costs one row per map task, not one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.functions import cases as fc
 from docketlens.functions.dates import with_parsed_dates
+from docketlens.sources.scratch import saved
 
 # Index columns that come from the case document itself (the rest are court
 # attributes joined on afterwards).
 CASE_FEATURE_COLUMNS = [c for c in schemas.GLOBAL_INDEX_COLUMNS
                         if c not in schemas.COURT_COLUMNS]
 _VERSION = "_version"
+# Where a document is stored.
+_PLACE = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row) AS _place"
 
 
 # Only the entry dates are read from the docket (``docket.date_filed`` lets the
@@ -169,14 +173,26 @@ def global_index(docs: DataFrame, court_dim: DataFrame) -> DataFrame:
     return attach_courts(latest_versions(case_features(docs)), court_dim)
 
 
-def latest_documents(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """``ucid`` plus raw ``columns`` of each case's latest version, chosen as in the index.
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """The documents whose features the index keeps, whole, one per case.
 
-    Used to flatten the arrays of exactly the documents the index keeps.
+    A document is known by its file and row.  Only cases with several documents are
+    compared, and only their choices meet the documents again, so dockets and parties
+    stay where they are unless even those choices are too many to send to every task.
+    Of documents with equal features the one in the last place is taken, everywhere.
+    Documents that do not come from files are first written to some.
     """
-    carried = [f"raw_{c}" for c in columns]
-    best = latest_versions(case_features(docs, carry=columns), ["ucid", *carried])
-    return best.select("ucid", *[F.col(f"raw_{c}").alias(c) for c in columns])
+    try:
+        placed = docs.selectExpr("*", _PLACE)
+    except AnalysisException:
+        placed = saved(docs, "documents").selectExpr("*", _PLACE)
+    repeated = placed.groupBy("ucid").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    copies = placed.join(saved(repeated.select("ucid"), "repeated-cases"), on="ucid", how="left_semi")
+    choice = F.max(F.struct(version_key().alias("version"), F.col("raw__place").alias("place")))
+    chosen = case_features(copies, carry=("_place",)).groupBy("ucid").agg(choice.alias("_chosen"))
+    chosen = saved(chosen.select("ucid", F.col("_chosen.place").alias("_chosen")), "chosen-documents")
+    latest = placed.join(chosen, on="ucid", how="left")
+    return latest.where(F.col("_chosen").isNull() | (F.col("_chosen") == F.col("_place"))).select(docs.columns)
 
 
 # Stored index columns held as text that ``parse_dates_strict`` types again.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import with_parsed_dates
-from docketlens.operators.cases import case_features, latest_versions
+from docketlens.operators.cases import latest_documents
 
 EVENTS = ("answer", "settlement", "dismissal", "judgment")
 
@@ -29,12 +29,11 @@ def case_event_timing(docs: DataFrame, events: tuple[str, ...] = EVENTS) -> Data
     """
     found = F.array(*[F.struct(F.lit(word.lower()).alias("event"), _dates(word).alias("dates"))
                       for word in events])
-    searched = docs.withColumn("events", F.filter(found, lambda x: F.size(x["dates"]) > 0))
-    latest = latest_versions(case_features(searched, carry=("events",)),
-                             ["ucid", "filing_date", "raw_events"])
-    entries = (latest.select("ucid", "filing_date", F.explode("raw_events").alias("e"))
+    # Unlike explode, explode_outer adds no test of the array to the plan, which would search the entries twice.
+    entries = (latest_documents(docs).select("ucid", "filing_date", F.explode_outer(found).alias("e"))
                .select("ucid", "filing_date", "e.event", F.explode("e.dates").alias("date_filed")))
-    dated = with_parsed_dates(entries, {"date_filed": (F.col("date_filed"), "date")})
+    dated = with_parsed_dates(entries, {"date_filed": (F.col("date_filed"), "date"),
+                                        "filing_date": (F.col("filing_date"), "date")})
     first = F.min("date_filed")
     return dated.groupBy("ucid", "event").agg(
         F.count(F.lit(1)).alias("entries"), first.alias("first_date"),

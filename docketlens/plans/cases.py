@@ -124,14 +124,12 @@ def commission_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def docket_entries(spark: SparkSession, root: str) -> DataFrame:
     """One row per docket entry of each indexed case's latest document."""
-    latest = case_ops.latest_documents(DocketData(spark, root).docs, ("docket",))
-    return flatten.docket_entries(latest)
+    return flatten.docket_entries(case_ops.latest_documents(DocketData(spark, root).docs))
 
 
 def party_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per party of each indexed case's latest document."""
-    latest = case_ops.latest_documents(DocketData(spark, root).docs, ("parties",))
-    return flatten.party_rows(latest)
+    return flatten.party_rows(case_ops.latest_documents(DocketData(spark, root).docs))
 
 
 def case_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

@@ -19,11 +19,11 @@ CORRUPT_RECORD = "_corrupt_record"
 FILE_PATH = "_file_path"
 # Text form of timestamps in CSV files.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Read-side null marker that never occurs in text, so that only fields with no
 # value at all (not even quotes) read as null.
-_NO_NULL_MARKER = "\u0000"
+NO_NULL_MARKER = "\u0000"
 
 
 def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None = None,
@@ -102,10 +102,10 @@ def to_csv_text(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export a table as CSV with a header into a new folder."""
-    to_csv_text(df).write.options(**_CSV_OPTIONS).csv(path)
+    to_csv_text(df).write.options(**CSV_OPTIONS).csv(path)
 
 
-def _from_text(text: Column, dtype: T.DataType) -> Column:
+def from_text(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
@@ -123,8 +123,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Empty fields are null; a value that does not fit its type stops the job.
     """
     # Only unquoted empty fields are null; a quoted "" is empty text.
-    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
-           .option("nullValue", _NO_NULL_MARKER).csv(path))
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+           .option("nullValue", NO_NULL_MARKER).csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
@@ -134,7 +134,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
              if isinstance(f.dataType, (T.DateType, T.TimestampNTZType, T.TimestampType))}
     typed = with_parsed_dates(raw.select(*schema.fieldNames()), dated, strict=True)
     return typed.select(*[(F.col(f.name) if f.name in dated else
-                           _from_text(F.col(f.name), f.dataType)).alias(f.name)
+                           from_text(F.col(f.name), f.dataType)).alias(f.name)
                           for f in schema.fields])
 
 

@@ -319,7 +319,7 @@ def test_documents_differing_in_nulls_only_are_distinct(spark):
     docs = spark.createDataFrame(
         [("a", None, "x", None, None, None), ("a", None, "x", None, [], None), ("a", None, None, "x", None, None), ("a", None, None, "x", None, None)],
         "ucid string, download_timestamp string, filing_date string, terminating_date string, docket array<string>, parties array<string>")
-    assert quality.case_quarantine(docs).count() == 3
+    assert quality.case_quarantine(quality.flagged_documents(docs)).count() == 3
     assert quality.duplicate_case_versions(docs).first()["versions"] == 3
 
 
