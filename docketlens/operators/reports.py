@@ -164,13 +164,13 @@ def cohort_sizes(tagged: DataFrame, scope_names: DataFrame) -> DataFrame:
                     .alias("closed_cases")))
 
 
-def changed_cases(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_cases(before: DataFrame, after: DataFrame, keys: tuple[str, ...] = ("ucid",)) -> DataFrame:
     """Cases that only one of two cohorts holds, or that differ in any column, and how."""
     def rows(cohort: DataFrame, name: str) -> DataFrame:
-        return cohort.select("ucid", F.struct(*[c for c in after.columns if c != "ucid"]).alias(name))
+        return cohort.select(*keys, F.struct(*[c for c in after.columns if c not in keys]).alias(name))
 
     change = (F.when(F.col("before").isNull(), "entered").when(F.col("after").isNull(), "left")
               .otherwise("updated"))
-    return (rows(before, "before").join(rows(after, "after"), on="ucid", how="full")
+    return (rows(before, "before").join(rows(after, "after"), on=list(keys), how="full")
             .where(~F.col("before").eqNullSafe(F.col("after")))
-            .select("ucid", change.alias("change")))
+            .select(*keys, change.alias("change")))

@@ -1,7 +1,8 @@
 """Declarative study scopes: which indexed cases a study covers.
 
 A ``Scope`` holds up to six criteria; each one that is unset (None, False or
-an empty list) is switched off, so an empty scope keeps every case.  A scope
+an empty list) is switched off, so an empty scope keeps every case.  A date bound
+that is no ISO date, such as empty text, lets no case in.  A scope
 becomes one boolean ``Column`` over the index, so filters on stored indexes
 reach the Parquet scan.  To apply all scopes of a table at once, ``tag_scopes``
 evaluates the definitions as data, in one pass over the index.
@@ -27,14 +28,9 @@ PATHWAYS_EXCLUDED_NOS = (422, 423, 462, 463, 465, 510, 530, 535, 540, 560,
 SETTLEMENT_EXCLUDED_NOS = (220,) + PATHWAYS_EXCLUDED_NOS
 
 
-def _as_date(value) -> dt.date | None:
-    if value is None or value == "":
-        return None
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
+def _bound(value: dt.date | str) -> Column:
+    """A date bound; a text that is no ISO date is null, which no date meets."""
+    return iso_date(F.lit(value)) if isinstance(value, str) else F.lit(value)
 
 
 @dataclass(frozen=True)
@@ -49,8 +45,6 @@ class Scope:
     exclude_nos_codes: tuple[int, ...] = field(default_factory=tuple)
 
     def __post_init__(self):
-        object.__setattr__(self, "min_date", _as_date(self.min_date))
-        object.__setattr__(self, "max_date", _as_date(self.max_date))
         object.__setattr__(self, "exclude_courts", tuple(self.exclude_courts or ()))
         object.__setattr__(self, "exclude_nos_codes",
                            tuple(int(c) for c in (self.exclude_nos_codes or ())))
@@ -63,14 +57,14 @@ class Scope:
                    exclude_nos_codes=tuple(row["exclude_nos_codes"] or ()))
 
     def case_type_predicate(self) -> Column | None:
-        return (F.col("case_type") == F.lit(self.case_type)) if self.case_type else None
+        return None if self.case_type is None else F.col("case_type") == F.lit(self.case_type)
 
     def filing_date_predicates(self) -> list[Column]:
         preds = []
-        if self.min_date:
-            preds.append(F.col("filing_date") >= F.lit(self.min_date))
-        if self.max_date:
-            preds.append(F.col("filing_date") <= F.lit(self.max_date))
+        if self.min_date is not None:
+            preds.append(F.col("filing_date") >= _bound(self.min_date))
+        if self.max_date is not None:
+            preds.append(F.col("filing_date") <= _bound(self.max_date))
         return preds
 
     def closed_predicate(self) -> Column | None:
@@ -118,16 +112,13 @@ def load_scope(scopes: DataFrame, scope_name: str) -> Scope:
 
 def _holds(scope: Column) -> Column:
     """Whether a row of the index meets a scope given as a struct; never null."""
-    def unset(name: str) -> Column:
-        return scope[name].isNull() | (scope[name] == "")
-
     def named(name: str, value: str) -> Column:
         return F.coalesce(F.array_contains(scope[name], F.col(value)), F.lit(False))
 
     return F.coalesce(
-        (unset("case_type") | (F.col("case_type") == scope["case_type"]))
-        & (unset("min_date") | (F.col("filing_date") >= iso_date(scope["min_date"])))
-        & (unset("max_date") | (F.col("filing_date") <= iso_date(scope["max_date"])))
+        (scope["case_type"].isNull() | (F.col("case_type") == scope["case_type"]))
+        & (scope["min_date"].isNull() | (F.col("filing_date") >= iso_date(scope["min_date"])))
+        & (scope["max_date"].isNull() | (F.col("filing_date") <= iso_date(scope["max_date"])))
         & (~F.coalesce(scope["closed_only"], F.lit(False)) | F.col("is_closed"))
         & ~named("exclude_courts", "court")
         & ~named("exclude_nos_codes", "nature_suit_code"),

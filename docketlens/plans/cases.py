@@ -16,6 +16,7 @@ from docketlens.operators import flatten
 from docketlens.operators import quality
 from docketlens.operators import reports
 from docketlens.plans.catalog import DocketData
+from docketlens.plans.index_store import build_global_index
 from docketlens.session import scratch_folder
 from docketlens.sources import files, store, tables
 
@@ -70,6 +71,16 @@ def global_index(spark: SparkSession, root: str) -> DataFrame:
     return DocketData(spark, root).index
 
 
+def stored_global_index(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the index as a table, in place of an earlier one, and read it back with court data.
+
+    The default place is a new folder in the shared scratch space.
+    """
+    data = DocketData(spark, root)
+    path = out_path or scratch_folder(spark, "global-index")
+    return build_global_index(data.docs, data.court_dim, path, buckets=None)
+
+
 def court_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Directory courts with their pending civil and criminal caseloads."""
     data = DocketData(spark, root)
@@ -139,7 +150,7 @@ def case_quarantine(spark: SparkSession, root: str, out_path: str | None = None)
     (default: a new folder in the shared scratch space), where they can be mended.
     """
     path = out_path or scratch_folder(spark, "case-quarantine")
-    store.write_table(quality.flagged_documents(DocketData(spark, root).docs), path)
+    store.write_table(quality.flagged_documents(DocketData(spark, root).docs_all), path)
     return quality.case_quarantine(store.read_table(spark, path))
 
 

@@ -25,6 +25,8 @@ BUCKET_COLUMN = "index_bucket"
 DEFAULT_BUCKETS = 1024
 # Table property holding the number of buckets the index was written with.
 BUCKETS_PROPERTY = "buckets"
+# Rows of a bucket are sorted by what scopes filter on most.
+ORDER = ("case_type", "filing_date")
 
 
 def index_bucket(buckets: int) -> F.Column:
@@ -38,7 +40,7 @@ def _bucketed(cases: DataFrame, buckets: int) -> DataFrame:
 
 def _write_bucketed(cases: DataFrame, path: str, buckets: int) -> None:
     store.write_table(_bucketed(cases, buckets), path, partition_by=BUCKET_COLUMN,
-                      properties={BUCKETS_PROPERTY: str(buckets)})
+                      properties={BUCKETS_PROPERTY: str(buckets)}, order=ORDER)
 
 
 def read_global_index(spark: SparkSession, path: str, court_dim: DataFrame) -> DataFrame:
@@ -46,6 +48,20 @@ def read_global_index(spark: SparkSession, path: str, court_dim: DataFrame) -> D
     return attach_courts(store.read_table(spark, path).select(*CASE_FEATURE_COLUMNS), court_dim)
 
 
+def read_cases(spark: SparkSession, path: str, court_dim: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows of the cases whose ``ucid`` is in ``ids``; only their buckets are read."""
+    partitions = None
+    if store.partition_column(spark, path) == BUCKET_COLUMN:
+        partitions = touched_buckets(ids, int(store.table_properties(spark, path)[BUCKETS_PROPERTY]))
+    cases = store.read_table(spark, path, partitions).select(*CASE_FEATURE_COLUMNS)
+    return attach_courts(cases.join(ids.select("ucid").distinct(), on="ucid", how="left_semi"), court_dim)
+
+
+def touched_buckets(cases: DataFrame, buckets: int) -> list[str]:
+    """The buckets that hold cases; at most ``buckets`` rows reach the driver."""
+    return sorted(str(r[0]) for r in cases.select(index_bucket(buckets)).distinct().collect())
+
+
 def build_global_index(docs: DataFrame, court_dim: DataFrame, path: str,
                        buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Store the index of ``docs`` at ``path``, replacing an earlier one, and return it.
@@ -83,14 +99,11 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
         return read_global_index(spark, index_path, court_dim)
     read_version = store.table_version(spark, index_path)
     count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
-    # One row per touched bucket: at most ``count`` rows reach the driver.  Only
-    # the batch's ucid column is read for it.
-    touched = sorted(str(r[0]) for r in
-                     new_docs.select(index_bucket(count)).distinct().collect())
+    touched = touched_buckets(new_docs, count)
     if touched:
         stored = store.read_table(spark, index_path, partitions=touched).select(*CASE_FEATURE_COLUMNS)
         merged = latest_versions(stored.unionByName(incoming))
-        store.replace_partitions(_bucketed(merged, count), index_path, read_version)
+        store.replace_partitions(_bucketed(merged, count), index_path, read_version, order=ORDER)
     return read_global_index(spark, index_path, court_dim)
 
 

@@ -365,9 +365,9 @@ _SCOPE_PAIRS = f"""{_GLOBAL_INDEX},
 pairs AS (
   SELECT s.scope_name, g.ucid, g.is_closed, g.nature_suit_code
   FROM study_scopes s JOIN global_index g ON
-    (s.case_type IS NULL OR s.case_type = '' OR g.case_type = s.case_type)
-    AND (s.min_date IS NULL OR s.min_date = '' OR g.filing_date >= CAST(s.min_date AS DATE))
-    AND (s.max_date IS NULL OR s.max_date = '' OR g.filing_date <= CAST(s.max_date AS DATE))
+    (s.case_type IS NULL OR g.case_type = s.case_type)
+    AND (s.min_date IS NULL OR g.filing_date >= TRY_CAST(s.min_date AS DATE))
+    AND (s.max_date IS NULL OR g.filing_date <= TRY_CAST(s.max_date AS DATE))
     AND (NOT s.closed_only OR g.is_closed)
     AND (g.court IS NULL OR NOT COALESCE(list_contains(s.exclude_courts, g.court), FALSE))
     AND (g.nature_suit_code IS NULL
@@ -484,6 +484,15 @@ SELECT {_PROFILE_COLUMNS} FROM counts_pivot p LEFT JOIN commission c ON c.ucid =
 BUILD_ALL_STUDIES_SQL = f"""
 SELECT s.scope_name, p.* FROM ({SCOPE_PREDICATE_SQL}) s JOIN ({COUNTS_WITH_ASSIGNED_SQL}) p ON p.ucid = s.ucid"""
 
+STUDY_REGISTRY_SQL = f"""
+WITH pairs AS ({SCOPE_PREDICATE_SQL}), names AS (SELECT scope_name FROM study_scopes), sizes AS (
+  SELECT scope_name, 'case_index' AS table_name, ucid FROM pairs
+  UNION ALL SELECT p.scope_name, 'judges', m.ucid FROM judge_mentions m JOIN pairs p ON p.ucid = m.ucid
+  UNION ALL SELECT p.scope_name, 'processed_judges', c.ucid FROM ({JUDGE_COUNTS_PIVOT_SQL}) c JOIN pairs p ON p.ucid = c.ucid)
+SELECT n.scope_name, t.table_name, count(s.ucid) AS rows, count(DISTINCT s.ucid) AS cases
+FROM names n CROSS JOIN (VALUES ('case_index'), ('judges'), ('processed_judges')) t(table_name)
+LEFT JOIN sizes s ON s.scope_name = n.scope_name AND s.table_name = t.table_name GROUP BY ALL"""
+
 NOS_BY_APPOINTING_PARTY_SQL = f"""WITH {_COMMISSIONS}
 SELECT g.nature_suit_code, c.fjc_party_of_appointing_pres, count(*) AS cases
 FROM global_index g JOIN commission c ON c.ucid = g.ucid

@@ -16,18 +16,12 @@ study is rebuilt when the index has changed.
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from docketlens import schemas
-from docketlens.operators import reports
-from docketlens.operators.scope import SETTLEMENT, Scope, tag_scopes
+from docketlens.operators.scope import SETTLEMENT, Scope, load_scope
 from docketlens.plans.catalog import DocketData
-from docketlens.plans.index_store import build_global_index, upsert_global_index
 from docketlens.plans.judges import judge_profile_of, study_mentions_of
+from docketlens.plans.scopes import DEFAULT_SCOPE_NAME
 from docketlens.session import scratch_folder
 from docketlens.sources import store
 
@@ -41,8 +35,9 @@ def study_table_path(out_root: str, table: str) -> str:
     return f"{out_root.rstrip('/')}/{table}"
 
 
-def _write_study(data: DocketData, cases: DataFrame, out_root: str, reset: bool = False) -> None:
-    """Write the study tables of ``cases`` that are missing or outdated, or all with ``reset``."""
+def _write_study(data: DocketData, cases: DataFrame, out_root: str, reset: bool = False,
+                 last: str = STUDY_TABLES[-1]) -> None:
+    """Write the study tables of ``cases``, up to ``last``, that are missing or outdated, or all with ``reset``."""
     spark = data.spark
     paths = {t: study_table_path(out_root, t) for t in STUDY_TABLES}
 
@@ -55,7 +50,7 @@ def _write_study(data: DocketData, cases: DataFrame, out_root: str, reset: bool
         return judge_profile_of(data, cohort, store.read_table(spark, paths["judges"]))
 
     parent = store.table_version(spark, data.index_path) if data.index_path else None
-    for table in STUDY_TABLES:
+    for table in STUDY_TABLES[:STUDY_TABLES.index(last) + 1]:
         made_from = store.table_properties(spark, paths[table]).get(MADE_FROM)
         if reset or not store.table_exists(spark, paths[table]) or parent and made_from != parent:
             store.write_table(build(table), paths[table], properties={MADE_FROM: parent or "documents"})
@@ -74,48 +69,6 @@ def build_study(spark: SparkSession, root: str, out_root: str, scope: Scope = SE
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def study_folder(studies_root: str, study: str) -> str:
-    """The folder of a study below ``studies_root``; different names never share one."""
-    return f"{studies_root.rstrip('/')}/study-{quote(study, safe='')}"
-
-
-def build_all_studies(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Store the index once, build every declared study from it, and return their judge profiles.
-
-    The index and a folder per study are written below ``out_root`` (default: a new
-    folder in the shared scratch space).  A scope with a bad date gets a study
-    without cases.  Rows are those of each study's judge profile after its ``scope_name``.
-    """
-    out_root = out_root or scratch_folder(spark, "studies")
-    index_path = f"{out_root.rstrip('/')}/index"
-    documents = DocketData(spark, root)
-    build_global_index(documents.docs, documents.court_dim, index_path, buckets=None)
-    data = DocketData(spark, root, index_path)
-    profiles = []
-    # One short row per declared study reaches the driver; each study has tables of its own.
-    for row in data.scope_table.select("scope_name").distinct().toLocalIterator():
-        scope = data.scope_table.where(F.col("scope_name") == row.scope_name)
-        folder = study_folder(out_root, row.scope_name)
-        _write_study(data, tag_scopes(data.index, scope, schemas.GLOBAL_INDEX_COLUMNS).drop("scope_name"), folder)
-        profile = read_study_table(spark, folder, "processed_judges")
-        profiles.append(profile.select(F.lit(row.scope_name).alias("scope_name"), "*"))
-    none = spark.createDataFrame([], schemas.JUDGE_PROFILE).select(F.lit("").alias("scope_name"), "*")
-    return reduce(DataFrame.unionByName, profiles or [none])
-
-
-def refresh_study(spark: SparkSession, root: str, out_root: str, index_path: str,
-                  new_docs: DataFrame, scope: Scope = SETTLEMENT) -> DataFrame:
-    """Merge a crawl into the stored index, rebuild the study, and report its changed cases.
-
-    Returns ``ucid`` and ``change``: ``entered``, ``left`` or ``updated``.  After a
-    stop, running it again completes the study.
-    """
-    before = read_study_table(spark, out_root, "case_index")
-    upsert_global_index(spark, index_path, new_docs, DocketData(spark, root).court_dim)
-    build_study(spark, root, out_root, scope, index_path=index_path)
-    return reports.changed_cases(before, read_study_table(spark, out_root, "case_index"))
-
-
 def reset_and_verify(spark: SparkSession, root: str, out_root: str, scope: Scope,
                      fresh_root: str | None = None) -> DataFrame:
     """Rebuild a stored study for a new scope and compare it with one built from nothing.
@@ -138,18 +91,36 @@ def reset_and_verify(spark: SparkSession, root: str, out_root: str, scope: Scope
 
 
 def read_study_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A stored study table by name (``case_index``, ``judges``, ``processed_judges``)."""
-    if table not in STUDY_TABLES:
-        raise KeyError(table)
-    return store.read_table(spark, study_table_path(out_root, table))
+    """A stored study table by name (``case_index``, ``judges``, ``processed_judges``).
 
+    A table whose predecessor was written again since describes an older cohort and is refused.
+    """
+    path, place = study_table_path(out_root, table), STUDY_TABLES.index(table)
+    if place:
+        parent = store.table_version(spark, study_table_path(out_root, STUDY_TABLES[place - 1]))
+        if store.table_properties(spark, path).get(MADE_FROM) != parent:
+            raise LookupError(f"the table {table} at {out_root} is outdated or missing; build the study again")
+    return store.read_table(spark, path)
 
-def stored_nos_report(spark: SparkSession, studies_root: str, study: str = "pathways") -> DataFrame:
-    """Cases per nature-of-suit code of a study stored below ``studies_root``, most frequent first.
 
-    Only the study's stored case index is read.
-    """
-    path = study_table_path(f"{studies_root.rstrip('/')}/{study}", "case_index")
-    if not store.table_exists(spark, path):
-        raise LookupError(f"no stored study named {study}")
-    return reports.nos_histogram(store.read_table(spark, path))
+def _stored(data: DocketData, scope: Scope, table: str, out_root: str | None) -> DataFrame:
+    out_root = out_root or scratch_folder(data.spark, "study")
+    _write_study(data, scope.apply(data.index), out_root, reset=True, last=table)
+    return read_study_table(data.spark, out_root, table)
+
+
+def case_index(spark: SparkSession, root: str, out_root: str | None = None,
+               scope_name: str = DEFAULT_SCOPE_NAME) -> DataFrame:
+    """Write the cases of a declared scope as a study's case index, in place of an earlier one."""
+    data = DocketData(spark, root)
+    return _stored(data, load_scope(data.scope_table, scope_name), "case_index", out_root)
+
+
+def study_mentions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the settlement study's mentions; a judge profile made from earlier ones is refused from then on."""
+    return _stored(DocketData(spark, root), SETTLEMENT, "judges", out_root)
+
+
+def judge_profile(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the settlement study's judge profile, with the tables it is made from."""
+    return _stored(DocketData(spark, root), SETTLEMENT, "processed_judges", out_root)

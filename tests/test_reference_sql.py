@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from docketlens.plans import cases, judges, scopes, sql, study
+from docketlens.plans import cases, judges, scopes, sql, studies, study
 from tests.compare import diff, duckdb_rows, spark_rows
 
-PLAN_MODULES = (cases, judges, scopes, study)
+PLAN_MODULES = (cases, judges, scopes, studies, study)
 
 
 def _with_sql():
