@@ -1,15 +1,15 @@
-"""Byte-pair encoding and decoding with a table of distinct words.
+"""Byte-pair encoding through one table of distinct words, and decoding.
 
 A text splits at special tokens, and what lies between them into words, before any
-merging, so a word's ids never depend on its neighbours.  Each task keeps a table of the words it has met; a word is encoded
-once, and the ids of a text are read from the table by the positions of its words.
-Decoding looks up each id's bytes in the table of pieces.
+merging, so a word's ids never depend on its neighbours.  Chunks of texts list their
+distinct words; these meet by word, each word is encoded once for all chunks, and its
+ids go back to the chunks, which put them in the places of the word.  Decoding looks
+up each id's bytes in the table of pieces, whose size is that of the vocabulary.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,14 +18,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from docketlens.llm import arrays
+from docketlens.llm import arrays, chunks
+from docketlens.llm.tokenizer import byte_characters, text_encoder
 
-#: Bytes of text split into words at once, and new words encoded at once.
-PIECE_BYTES, NEW_WORDS = 1 << 20, 5_000
-#: Words in a task's table before it begins anew.
-TABLE_WORDS = 200_000
 #: Documents decoded at once.
 DECODED_ROWS = 200
 #: White space of the Unicode standard.
@@ -39,19 +35,71 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
 
     `tokenizer` is the content of a byte-level BPE tokenizer's JSON file.  The
     strings of its special tokens become their ids.  A null or empty text has no
-    ids.  Other columns are not read.
+    ids.  Ids of documents may be null or repeat.  Other columns are not read.  An empty
+    table gives an empty result.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    count = chunks.chunk_count(chunks.total_bytes(docs, "text")[1])
+    # The partition spreads rows that are equal in all else.
+    chunk = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64), F.spark_partition_id()), F.lit(count))
+    chunked = docs.withColumn("chunk", chunk).repartition(chunks.partitions(docs, count), "chunk")
+
+    def list_words(table: pa.Table) -> pa.Table:
+        split = splitter(tokenizer)
+        words = {word for text in table["text"].to_pylist() if text for word in split(text)}
+        return pa.table({"chunk": pa.repeat(table["chunk"][0], len(words)), "word": pa.array(words, pa.string())})
+
+    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known, ids = text_encoder(tokenizer), None, None
+        for batch in batches:
+            found = []
+            for word in batch["word"].to_pylist():
+                if word != known:
+                    known, ids = word, encoder.encode(word).astype(np.int32)
+                found.append(ids)
+            yield pa.record_batch({"chunk": batch["chunk"], "word": batch["word"], "ids": pa.array(found, pa.list_(pa.int32()))})
+
+    def place(table: pa.Table, words: pa.Table) -> pa.Table:
+        ids, offsets = _placed([splitter(tokenizer)(text) if text else [] for text in table["text"].to_pylist()], words, tokenizer)
+        return pa.table({"doc_id": table["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
+
+    words = chunked.groupBy("chunk").applyInArrow(list_words, "chunk long, word string")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_once, "chunk long, word string, ids array<int>")
+    return chunked.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(place, f"doc_id {kind}, ids array<int>")
+
+
+def _placed(texts: list[list[str]], table: pa.Table, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, given as words, and the offsets between texts."""
+    numbers = {word: number for number, word in enumerate(table["word"].to_pylist())}
+    lists = table["ids"].combine_chunks()
+    listed, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    # If a lost executor's rows were read in other partitions than before, a chunk may hold words it did not list.
+    new = list(dict.fromkeys(word for words in texts for word in words if word not in numbers))
+    if new:
+        more = [text_encoder(tokenizer).encode(word) for word in new]
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        listed, sizes = np.concatenate([listed, *more]).astype(np.int32), np.append(sizes, [len(ids) for ids in more]).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    which = np.fromiter((numbers[word] for words in texts for word in words), np.int64)
+    counts = np.cumsum([0, *map(len, texts)])
+    offsets = np.concatenate([[0], np.cumsum(sizes[which])]).astype(np.int64)[counts]
+    return listed[arrays.ranges(starts[which], sizes[which])], offsets
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        table = WordTable(tokenizer)
-        for batch in arrays.pieces(batches, "text", PIECE_BYTES):
-            ids, offsets = table.encode(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
 
-    return docs.mapInArrow(run, f"doc_id {kind}, ids array<int>")
+@cache
+def splitter(tokenizer: str):
+    """A function that gives the words and special tokens of a text; a word's pattern does not see past a special token."""
+    special = sorted((regex.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]), key=len, reverse=True)
+    parts, words = regex.compile(f"({'|'.join(special)})") if special else None, regex.compile(WORD)
+
+    def split(text: str) -> list[str]:
+        found = parts.split(text) if parts else [text]
+        if len(found) == 1:
+            return words.findall(text)
+        return [word for i, part in enumerate(found) for word in ([part] if i % 2 else words.findall(part))]
+
+    return split
 
 
 def decode(encoded: DataFrame, tokenizer: str, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -81,56 +129,11 @@ def decode(encoded: DataFrame, tokenizer: str, doc_id: str = "doc_id", ids: str
     return encoded.mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
 
 
-class WordTable:
-    """Numbers words as they come, and holds the ids of all of them in one array."""
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        special = [regex.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]]
-        self.special = regex.compile(f"({'|'.join(sorted(special, key=len, reverse=True))})") if special else None
-        self.word = regex.compile(WORD)
-        self.clear()
-
-    def split(self, text: str) -> list[str]:
-        """The words and special tokens of a text; a word's pattern does not see past a special token."""
-        parts = self.special.split(text) if self.special else [text]
-        if len(parts) == 1:
-            return self.word.findall(text)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self.word.findall(part))]
-
-    def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets between texts."""
-        if len(self.numbers) > TABLE_WORDS:
-            self.clear()
-        split = [self.split(text) if text else [] for text in texts]
-        new = list(dict.fromkeys(word for words in split for word in words if word not in self.numbers))
-        if new:
-            found = []
-            for at in range(0, len(new), NEW_WORDS):
-                found += [x.ids for x in self.tokenizer.encode_batch(new[at : at + NEW_WORDS], add_special_tokens=False)]
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.int32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
-        which = np.fromiter((self.numbers[word] for words in split for word in words), np.int64)
-        sizes = self.ends[which + 1] - self.ends[which]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum([len(words) for words in split], dtype=np.int64)])]
-        return self.ids[arrays.ranges(self.ends[which], sizes)], offsets
-
-
 @cache
 def piece_table(tokenizer: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all pieces, and where each id's piece begins and how long it is; the last one is empty."""
     described = json.loads(tokenizer)
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    #: Byte-level vocabularies show a byte that has no visible character as one from 256 on.
-    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    byte = byte_characters()
     pieces = {i: bytes(byte[c] for c in piece) for piece, i in described["model"]["vocab"].items() if all(c in byte for c in piece)}
     pieces |= {t["id"]: t["content"].encode() for t in described["added_tokens"]}
     listed = [pieces.get(i, b"") for i in range(max(pieces) + 2)]
