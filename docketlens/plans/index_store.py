@@ -25,6 +25,8 @@ BUCKET_COLUMN = "index_bucket"
 DEFAULT_BUCKETS = 1024
 # Table property holding the number of buckets the index was written with.
 BUCKETS_PROPERTY = "buckets"
+# Table property naming the document column that the index keeps besides the features, if any.
+KEPT_PROPERTY = "kept_column"
 # Rows of a bucket are sorted by what scopes filter on most.
 ORDER = ("case_type", "filing_date")
 
@@ -34,13 +36,23 @@ def index_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("ucid"), F.lit(buckets)).cast("int")
 
 
+def _features(docs: DataFrame, kept: str | None) -> DataFrame:
+    """The documents' features, and the kept column as it is."""
+    features = case_features(docs, carry=(kept,) if kept else ())
+    return features.withColumnRenamed(f"raw_{kept}", kept) if kept else features
+
+
+def _columns(kept: str | None) -> list[str]:
+    return [*CASE_FEATURE_COLUMNS, kept] if kept else CASE_FEATURE_COLUMNS
+
+
 def _bucketed(cases: DataFrame, buckets: int) -> DataFrame:
-    return cases.select(*CASE_FEATURE_COLUMNS, index_bucket(buckets).alias(BUCKET_COLUMN))
+    return cases.withColumn(BUCKET_COLUMN, index_bucket(buckets))
 
 
-def _write_bucketed(cases: DataFrame, path: str, buckets: int) -> None:
+def _write_bucketed(cases: DataFrame, path: str, buckets: int, properties: dict[str, str]) -> None:
     store.write_table(_bucketed(cases, buckets), path, partition_by=BUCKET_COLUMN,
-                      properties={BUCKETS_PROPERTY: str(buckets)}, order=ORDER)
+                      properties={BUCKETS_PROPERTY: str(buckets), **properties}, order=ORDER)
 
 
 def read_global_index(spark: SparkSession, path: str, court_dim: DataFrame) -> DataFrame:
@@ -63,19 +75,26 @@ def touched_buckets(cases: DataFrame, buckets: int) -> list[str]:
 
 
 def build_global_index(docs: DataFrame, court_dim: DataFrame, path: str,
-                       buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = DEFAULT_BUCKETS, kept: str | None = None) -> DataFrame:
     """Store the index of ``docs`` at ``path``, replacing an earlier one, and return it.
 
     Without ``buckets`` it is stored whole, for an index that takes no merges.
+    ``kept`` names a column of the documents, of any type, that is stored beside the
+    features (see ``read_kept_column``); later merges keep it too.
     """
-    cases = latest_versions(case_features(docs))
+    cases, properties = latest_versions(_features(docs, kept), _columns(kept)), {KEPT_PROPERTY: kept} if kept else {}
     if buckets:
-        _write_bucketed(cases, path, buckets)
+        _write_bucketed(cases, path, buckets, properties)
     else:
-        store.write_table(cases, path)
+        store.write_table(cases, path, properties=properties)
     return read_global_index(docs.sparkSession, path, court_dim)
 
 
+def read_kept_column(spark: SparkSession, path: str) -> DataFrame:
+    """``ucid`` and the column that the stored index keeps from each case's document."""
+    return store.read_table(spark, path).select("ucid", store.table_properties(spark, path)[KEPT_PROPERTY])
+
+
 def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFrame,
                         court_dim: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``new_docs`` into the stored index and commit the result atomically.
@@ -88,21 +107,24 @@ def upsert_global_index(spark: SparkSession, index_path: str, new_docs: DataFram
     applies when the index is first written; later merges keep the stored
     bucketing.  Returns the stored index.
     """
-    incoming = case_features(new_docs).select(*CASE_FEATURE_COLUMNS)
     if not store.table_exists(spark, index_path):
         return build_global_index(new_docs, court_dim, index_path, buckets)
+    properties = store.table_properties(spark, index_path)
+    kept = properties.get(KEPT_PROPERTY)
+    columns = _columns(kept)
+    incoming = _features(new_docs, kept).select(*columns)
     if store.partition_column(spark, index_path) != BUCKET_COLUMN:
         # An index stored whole (without buckets) is merged whole, once, and
         # stored in buckets from then on.
-        stored = store.read_table(spark, index_path).select(*CASE_FEATURE_COLUMNS)
-        _write_bucketed(latest_versions(stored.unionByName(incoming)), index_path, buckets)
+        stored = store.read_table(spark, index_path).select(*columns)
+        _write_bucketed(latest_versions(stored.unionByName(incoming), columns), index_path, buckets, properties)
         return read_global_index(spark, index_path, court_dim)
     read_version = store.table_version(spark, index_path)
-    count = int(store.table_properties(spark, index_path)[BUCKETS_PROPERTY])
+    count = int(properties[BUCKETS_PROPERTY])
     touched = touched_buckets(new_docs, count)
     if touched:
-        stored = store.read_table(spark, index_path, partitions=touched).select(*CASE_FEATURE_COLUMNS)
-        merged = latest_versions(stored.unionByName(incoming))
+        stored = store.read_table(spark, index_path, partitions=touched).select(*columns)
+        merged = latest_versions(stored.unionByName(incoming), columns)
         store.replace_partitions(_bucketed(merged, count), index_path, read_version, order=ORDER)
     return read_global_index(spark, index_path, court_dim)
 

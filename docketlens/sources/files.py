@@ -40,11 +40,15 @@ def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None
         texts = texts.where(F.trim("value") != "")
     others = []
     if other_fields:
-        named = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
+        named = F.expr("try_variant_get(try_parse_json(value), '$', 'map<string, variant>')")
         others = [F.map_filter(named, lambda name, _: ~name.isin([f.name for f in fields])).alias(other_fields)]
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    return texts.select(F.inline(F.array(F.from_json("value", schema, options))), *others,
+    # The parser stops after the first object.  A text that is one object fills one place of an array.
+    alone = F.ltrim("value", F.lit(" \t\r\n")).startswith("{") & (F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]"))) == 2)
+    docs = texts.select(F.inline(F.array(F.from_json("value", schema, options))), *others,
+                        F.when(~F.coalesce(alone, F.lit(False)), F.col("value")).alias("_not_alone"),
                         F.col("_metadata.file_path").alias(FILE_PATH))
+    return docs.withColumn(CORRUPT_RECORD, F.coalesce(CORRUPT_RECORD, "_not_alone")).drop("_not_alone")
 
 
 def _unusable() -> Column:
@@ -63,8 +67,9 @@ def read_case_json(spark: SparkSession, path: str, extra_fields: T.StructType |
     A document is one line, or with ``multiline`` one file; files are looked for in
     subfolders too.  ``extra_fields``
     declares additional document fields to keep; ``other_fields`` names a map
-    column for all fields that are not declared, as text.  A document that does
-    not fit the schema, or lacks ``ucid`` or ``court``, stops the job, whatever
+    column for all fields that are not declared, as variants, which keep their types
+    (it is null if a document names a field twice).  A document that does
+    not fit the schema, is followed by other text, or lacks ``ucid`` or ``court``, stops the job, whatever
     columns it uses; with ``corrupt_records`` such rows are set aside instead
     (see ``corrupt_case_json``).
     """

@@ -157,4 +157,13 @@ def test_json_document_per_file_keeps_undeclared_fields(spark, scratch):
         fh.write('{\n "ucid": "aaxd;;1:16-cv-1",\n "court": "aaxd",\n "venue": "made up",\n "pages": {"n": 2}\n}\n')
     open(os.path.join(folder, "empty.json"), "w").close()
     docs = files.read_case_json(spark, folder, multiline=True, corrupt_records=True, other_fields="others")
-    assert [(r.ucid, r.others) for r in docs.collect()] == [("aaxd;;1:16-cv-1", {"venue": "made up", "pages": '{"n":2}'})]
+    assert [(r.ucid, {name: value.toPython() for name, value in r.others.items()}) for r in docs.collect()] == [
+        ("aaxd;;1:16-cv-1", {"venue": "made up", "pages": {"n": 2}})]
+
+
+@pytest.mark.parametrize("rest", ["{}", '{"ucid": "b"}', " more", "]{}", "}", ","])
+def test_a_file_with_more_than_one_object_is_unusable(spark, scratch, rest):
+    folder = _folder(scratch, "json-rest")
+    with open(os.path.join(folder, "doc.json"), "w") as fh:
+        fh.write('{"ucid": "made up", "court": "aaxd"}' + rest)
+    assert files.unusable_case_files(spark, folder).count() == 1
