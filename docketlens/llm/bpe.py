@@ -1,11 +1,4 @@
-"""Byte-pair encoding through one table of distinct words, and decoding.
-
-A text splits at special tokens, and what lies between them into words, before any
-merging, so a word's ids never depend on its neighbours.  Chunks of texts list their
-distinct words; these meet by word, each word is encoded once for all chunks, and its
-ids go back to the chunks, which put them in the places of the word.  Decoding looks
-up each id's bytes in the table of pieces, whose size is that of the vocabulary.
-"""
+"""Byte-pair encoding and decoding of whole texts, where they lie."""
 
 from __future__ import annotations
 
@@ -15,19 +8,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.llm import arrays, chunks
+from docketlens.llm import arrays
 from docketlens.llm.tokenizer import byte_characters, text_encoder
 
-#: Documents decoded at once.
-DECODED_ROWS = 200
-#: White space of the Unicode standard.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: How byte-level vocabularies split a text into words.
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+#: Bytes of text encoded at once, and documents decoded at once.
+PIECE_BYTES, DECODED_ROWS = 1 << 20, 200
 
 
 def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -40,66 +28,15 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    count = chunks.chunk_count(chunks.total_bytes(docs, "text")[1])
-    # The partition spreads rows that are equal in all else.
-    chunk = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64), F.spark_partition_id()), F.lit(count))
-    chunked = docs.withColumn("chunk", chunk).repartition(chunks.partitions(docs, count), "chunk")
-
-    def list_words(table: pa.Table) -> pa.Table:
-        split = splitter(tokenizer)
-        words = {word for text in table["text"].to_pylist() if text for word in split(text)}
-        return pa.table({"chunk": pa.repeat(table["chunk"][0], len(words)), "word": pa.array(words, pa.string())})
-
-    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known, ids = text_encoder(tokenizer), None, None
-        for batch in batches:
-            found = []
-            for word in batch["word"].to_pylist():
-                if word != known:
-                    known, ids = word, encoder.encode(word).astype(np.int32)
-                found.append(ids)
-            yield pa.record_batch({"chunk": batch["chunk"], "word": batch["word"], "ids": pa.array(found, pa.list_(pa.int32()))})
-
-    def place(table: pa.Table, words: pa.Table) -> pa.Table:
-        ids, offsets = _placed([splitter(tokenizer)(text) if text else [] for text in table["text"].to_pylist()], words, tokenizer)
-        return pa.table({"doc_id": table["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))})
-
-    words = chunked.groupBy("chunk").applyInArrow(list_words, "chunk long, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_once, "chunk long, word string, ids array<int>")
-    return chunked.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(place, f"doc_id {kind}, ids array<int>")
-
-
-def _placed(texts: list[list[str]], table: pa.Table, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, given as words, and the offsets between texts."""
-    numbers = {word: number for number, word in enumerate(table["word"].to_pylist())}
-    lists = table["ids"].combine_chunks()
-    listed, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    # If a lost executor's rows were read in other partitions than before, a chunk may hold words it did not list.
-    new = list(dict.fromkeys(word for words in texts for word in words if word not in numbers))
-    if new:
-        more = [text_encoder(tokenizer).encode(word) for word in new]
-        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        listed, sizes = np.concatenate([listed, *more]).astype(np.int32), np.append(sizes, [len(ids) for ids in more]).astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    which = np.fromiter((numbers[word] for words in texts for word in words), np.int64)
-    counts = np.cumsum([0, *map(len, texts)])
-    offsets = np.concatenate([[0], np.cumsum(sizes[which])]).astype(np.int64)[counts]
-    return listed[arrays.ranges(starts[which], sizes[which])], offsets
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer)
+        for batch in arrays.pieces(batches, "text", PIECE_BYTES):
+            ids = [encoder.encode(text or "").astype(np.int32) for text in batch["text"].to_pylist()]
+            offsets = np.cumsum([0, *map(len, ids)])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))})
 
-@cache
-def splitter(tokenizer: str):
-    """A function that gives the words and special tokens of a text; a word's pattern does not see past a special token."""
-    special = sorted((regex.escape(t["content"]) for t in json.loads(tokenizer)["added_tokens"]), key=len, reverse=True)
-    parts, words = regex.compile(f"({'|'.join(special)})") if special else None, regex.compile(WORD)
-
-    def split(text: str) -> list[str]:
-        found = parts.split(text) if parts else [text]
-        if len(found) == 1:
-            return words.findall(text)
-        return [word for i, part in enumerate(found) for word in ([part] if i % 2 else words.findall(part))]
-
-    return split
+    return docs.mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:

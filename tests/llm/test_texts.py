@@ -108,3 +108,8 @@ def test_any_ids_decode(spark, vocabulary):
     rows = [(1, [447, 50256, 13]), (2, None), (3, []), (4, [15])]
     found = {r.doc_id: r.text for r in bpe.decode(spark.createDataFrame(rows, "doc_id int, ids array<int>"), vocabulary).collect()}
     assert found == {i: tokenizer.decode(ids or [], skip_special_tokens=False) for i, ids in rows}
+
+
+def test_tokens_of_no_documents(no_docs, odd_ids, vocabulary):
+    assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).count() == 0
+    assert sorted(r.text for r in bpe.decode(bpe.encode(odd_ids, vocabulary), vocabulary).collect()) == sorted(r.text or "" for r in odd_ids.collect())
