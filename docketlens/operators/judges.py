@@ -17,6 +17,8 @@ from docketlens import schemas
 # Extraction method and docket source of a header assignment.
 ASSIGNED_METHOD = "assigned_judge"
 HEADER_SOURCE = "header_metadata"
+# Docket source of a mention in the text of a docket entry.
+ENTRY_SOURCE = "line_entry"
 # Labels that do not identify a judge's role; such mentions are not counted.
 UNCOUNTABLE_LABELS = ("Ambiguous", "Inconclusive")
 # The label folded into District Judge for counting.
@@ -134,6 +136,25 @@ def judge_label_conflicts(mentions: DataFrame) -> DataFrame:
                     F.array_sort(F.array_except("labels", F.array(kept))).alias("dropped_labels")))
 
 
+def judge_docket_activity(mentions: DataFrame, entries: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Per case and judge: the docket entries that mention the judge, and whether they acted last.
+
+    Mentions are reduced to one per entry and judge before they meet the entries, of
+    which only positions and dates are read.
+    """
+    acts = (mentions.where((F.col("docket_source") == ENTRY_SOURCE) & F.col("sjid").isNotNull())
+            .select("ucid", "sjid", F.col("docket_index").alias("entry_pos")).distinct())
+    per_judge = (acts.join(entries.select("ucid", "entry_pos", "date_filed"), on=["ucid", "entry_pos"])
+                 .groupBy("ucid", "sjid")
+                 .agg(F.count(F.lit(1)).alias("entries"),
+                      F.min("entry_pos").alias("first_pos"), F.max("entry_pos").alias("last_pos"),
+                      F.min("date_filed").alias("first_date"), F.max("date_filed").alias("last_date")))
+    is_assigned = F.coalesce(F.col("sjid") == F.col("assigned_sjid"), F.lit(False))
+    acted_last = F.col("last_pos") == F.max("last_pos").over(Window.partitionBy("ucid"))
+    return (per_judge.join(assigned.select("ucid", F.col("sjid").alias("assigned_sjid")), on="ucid", how="left")
+            .select(*per_judge.columns, is_assigned.alias("is_assigned"), acted_last.alias("acted_last")))
+
+
 def _plain_name(text: Column) -> Column:
     """Lower case, with single spaces between words and none at the ends."""
     return F.btrim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))

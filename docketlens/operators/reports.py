@@ -9,6 +9,8 @@ court holding a large share of cases never gathers raw mentions in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,39 @@ def monthly_filings_rolling(index: DataFrame) -> DataFrame:
     return monthly.withColumn("filings_3m", F.sum("filings").over(trailing))
 
 
+def pending_cases_by_month(index: DataFrame) -> DataFrame:
+    """Per court and month: cases filed, terminated, and pending on the month's last day.
+
+    A case is pending from its filing until the day before its termination, or without
+    end if it is open.  It adds at most one row for each of these two months, and the
+    backlog is the running total of their changes.
+    """
+    filed, ended = F.trunc("filing_date", "month"), F.trunc("terminating_date", "month")
+    counted = F.when(ended.isNull(), ~F.col("is_closed")).otherwise(ended > filed).cast("int")
+    moves = F.array(
+        F.struct(filed.alias("month"), F.lit(1).alias("filed"), F.lit(0).alias("terminated"), counted.alias("change")),
+        F.struct(ended.alias("month"), F.lit(0).alias("filed"), F.lit(1).alias("terminated"), (-counted).alias("change")))
+    monthly = (index.where(F.col("filing_date").isNotNull())
+               .select("court", F.inline(moves)).where(F.col("month").isNotNull())
+               .groupBy("court", "month")
+               .agg(*[F.sum(c).alias(c) for c in ("filed", "terminated", "change")]))
+    until = Window.partitionBy("court").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select("court", "month", "filed", "terminated", F.sum("change").over(until).alias("pending"))
+
+
+def caseload_coverage(index: DataFrame, court_dim: DataFrame, day: dt.date) -> DataFrame:
+    """Each directory court's indexed cases pending on ``day``, beside its official caseload."""
+    ended = F.col("terminating_date")
+    pending = (F.col("filing_date") <= F.lit(day)) & F.when(ended.isNull(), ~F.col("is_closed")).otherwise(ended > F.lit(day))
+    kinds = {"civil": "cv", "criminal": "cr"}
+    indexed = index.where(pending & F.col("case_type").isin(*kinds.values())).groupBy("court").agg(
+        *[F.count_if(F.col("case_type") == code).alias(f"indexed_{kind}") for kind, code in kinds.items()])
+    both = court_dim.join(indexed, on="court", how="left").fillna(0, [f"indexed_{kind}" for kind in kinds])
+    shares = [F.try_divide(F.col(f"indexed_{kind}"), F.col(f"pending_cases_{kind}")).alias(f"{kind}_coverage")
+              for kind in kinds]
+    return both.select("court", *[f"indexed_{kind}" for kind in kinds], *[f"pending_cases_{kind}" for kind in kinds], *shares)
+
+
 def _durations(index: DataFrame) -> DataFrame:
     return (index.where(F.col("filing_date").isNotNull()
                         & F.col("terminating_date").isNotNull()

@@ -6,6 +6,8 @@ caller decides whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.operators import cases as case_ops
@@ -14,12 +16,17 @@ from docketlens.operators import courts as court_ops
 from docketlens.operators import events
 from docketlens.operators import flatten
 from docketlens.operators import quality
+from docketlens.operators import refilings
 from docketlens.operators import reports
+from docketlens.operators.scope import PATHWAYS
 from docketlens.plans.catalog import DocketData
 from docketlens.plans.index_store import build_global_index
 from docketlens.session import scratch_folder
 from docketlens.sources import files, store, tables
 
+# The day that the official pending caseloads describe.
+CASELOAD_DAY = dt.date(2019, 9, 30)
+
 
 def parse_dates_lenient(spark: SparkSession, root: str) -> DataFrame:
     """Each document's filing, terminating and download dates, parsed leniently."""
@@ -196,3 +203,28 @@ def case_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate duration quartiles and 90th percentile per nature of suit."""
     return reports.case_duration_quantiles(DocketData(spark, root).plain_index)
 
+
+def pending_cases_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each court's cases filed, terminated and still pending, month by month."""
+    return reports.pending_cases_by_month(DocketData(spark, root).plain_index)
+
+
+def caseload_coverage(spark: SparkSession, root: str, day: dt.date = CASELOAD_DAY) -> DataFrame:
+    """How much of each court's official caseload of ``day`` the index holds."""
+    data = DocketData(spark, root)
+    return reports.caseload_coverage(data.plain_index, data.court_dim, day)
+
+
+def case_pathways(spark: SparkSession, root: str, event_words: tuple[str, ...] = events.EVENTS) -> DataFrame:
+    """The pathways study's cases by the order in which events first show on their dockets."""
+    return events.case_pathways(DocketData(spark, root).docs, PATHWAYS, event_words)
+
+
+def refiled_cases(spark: SparkSession, root: str, parties: DataFrame | None = None) -> DataFrame:
+    """Cases in which a plaintiff sues a defendant again, with the suit before.
+
+    ``parties`` takes the place of the indexed cases' own party rows, for instance with
+    names brought to one form.
+    """
+    parties = party_rows(spark, root) if parties is None else parties
+    return refilings.refiled_cases(DocketData(spark, root).plain_index, parties)

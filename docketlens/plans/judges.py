@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from docketlens import schemas
 from docketlens.operators import commissions as commission_ops
+from docketlens.operators import flatten
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import quality
 from docketlens.operators import reports
+from docketlens.operators.cases import latest_documents
 from docketlens.plans.catalog import DocketData
 from docketlens.session import scratch_folder
 from docketlens.sources import store
@@ -87,6 +89,13 @@ def judge_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return judge_ops.judge_label_conflicts(DocketData(spark, root).mentions)
 
 
+def judge_docket_activity(spark: SparkSession, root: str) -> DataFrame:
+    """When each judge acted on a case's docket, and whether the assigned judge did so last."""
+    data = DocketData(spark, root)
+    entries = flatten.docket_entries(latest_documents(data.docs))
+    return judge_ops.judge_docket_activity(data.mentions, entries, data.assigned)
+
+
 def unlinked_mention_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Biographies that carry the name in a mention whose judge cannot be looked up."""
     data = DocketData(spark, root)

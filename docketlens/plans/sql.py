@@ -670,3 +670,74 @@ both_sides AS (
 SELECT court, pending_cases_civil, pending_cases_criminal, CAST(sum(s) AS BIGINT) AS sheet_rows,
   CAST(sum(t) AS BIGINT) AS table_rows
 FROM both_sides GROUP BY ALL"""
+
+_PENDING_ON = """g.filing_date <= {day} AND (g.terminating_date > {day} OR (g.terminating_date IS NULL AND NOT g.is_closed))"""
+
+PENDING_CASES_BY_MONTH_SQL = f"""WITH {_GLOBAL_INDEX},
+moves AS (
+  SELECT court, CAST(date_trunc('month', filing_date) AS DATE) AS month, 1 AS filed, 0 AS terminated
+  FROM global_index WHERE filing_date IS NOT NULL
+  UNION ALL SELECT court, CAST(date_trunc('month', terminating_date) AS DATE), 0, 1
+  FROM global_index WHERE filing_date IS NOT NULL AND terminating_date IS NOT NULL
+),
+months AS (
+  SELECT court, month, sum(filed)::BIGINT AS filed, sum(terminated)::BIGINT AS terminated
+  FROM moves GROUP BY court, month
+)
+SELECT m.court, m.month, m.filed, m.terminated, count(g.ucid) AS pending
+FROM months m LEFT JOIN global_index g ON g.court = m.court AND {_PENDING_ON.format(day='last_day(m.month)')}
+GROUP BY m.court, m.month, m.filed, m.terminated"""
+
+CASELOAD_COVERAGE_SQL = f"""WITH {_GLOBAL_INDEX},
+counts AS (
+  SELECT d.court, d.pending_cases_civil, d.pending_cases_criminal,
+    count(g.ucid) FILTER (WHERE g.case_type = 'cv') AS indexed_civil,
+    count(g.ucid) FILTER (WHERE g.case_type = 'cr') AS indexed_criminal
+  FROM court_dim d LEFT JOIN global_index g
+    ON g.court = d.court AND {_PENDING_ON.format(day="DATE '2019-09-30'")}
+  GROUP BY d.court, d.pending_cases_civil, d.pending_cases_criminal
+)
+SELECT court, indexed_civil, indexed_criminal, pending_cases_civil, pending_cases_criminal,
+  indexed_civil::DOUBLE / NULLIF(pending_cases_civil, 0) AS civil_coverage,
+  indexed_criminal::DOUBLE / NULLIF(pending_cases_criminal, 0) AS criminal_coverage
+FROM counts"""
+
+CASE_PATHWAYS_SQL = f"""WITH {_COHORTS},
+shown AS (
+  SELECT l.ucid, r.i AS entry, unnest({_SHOWN_EVENTS.replace('docket_text', 'raw_docket[r.i].docket_text')}) AS event
+  FROM latest l, range(1, COALESCE(len(raw_docket), 0) + 1) AS r(i)
+),
+firsts AS (SELECT ucid, event, min(entry) AS entry FROM shown WHERE event IS NOT NULL GROUP BY ALL),
+paths AS (
+  SELECT ucid, string_agg(event, ' > ' ORDER BY entry,
+    list_position(['answer', 'settlement', 'dismissal', 'judgment'], event)) AS pathway
+  FROM firsts GROUP BY ucid
+)
+SELECT COALESCE(p.pathway, '') AS pathway, count(*) AS cases, count(*) FILTER (WHERE c.is_closed) AS closed_cases,
+  median(c.terminating_date - c.filing_date)::DOUBLE AS median_days
+FROM pathways c LEFT JOIN paths p ON p.ucid = c.ucid GROUP BY ALL"""
+
+JUDGE_DOCKET_ACTIVITY_SQL = f"""WITH entries AS ({DOCKET_ENTRIES_SQL}), {_MENTIONS},
+acts AS (
+  SELECT m.ucid, m.sjid, count(DISTINCT e.entry_pos) AS entries, min(e.entry_pos) AS first_pos,
+    max(e.entry_pos) AS last_pos, min(e.date_filed) AS first_date, max(e.date_filed) AS last_date
+  FROM judge_mentions m JOIN entries e ON e.ucid = m.ucid AND e.entry_pos = m.docket_index
+  WHERE m.docket_source = 'line_entry' AND m.sjid IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, EXISTS (SELECT 1 FROM first_assigned f WHERE f.ucid = a.ucid AND f.sjid = a.sjid) AS is_assigned,
+  NOT EXISTS (SELECT 1 FROM acts o WHERE o.ucid = a.ucid AND o.last_pos > a.last_pos) AS acted_last
+FROM acts a"""
+
+REFILED_CASES_SQL = f"""WITH {_GLOBAL_INDEX},
+party AS (
+  SELECT DISTINCT p.ucid, g.filing_date, g.is_closed, p.party_type, trim(lower(p.name), ' ' || chr(9) || chr(13) || chr(10)) AS name
+  FROM ({PARTY_ROWS_SQL}) p JOIN global_index g ON g.ucid = p.ucid
+  WHERE p.party_type IN ('plaintiff', 'defendant') AND g.filing_date IS NOT NULL
+),
+shared AS (
+  SELECT a.ucid, a.filing_date, b.ucid AS previous_ucid, b.filing_date AS previous_date, b.is_closed AS previous_closed
+  FROM party a JOIN party b ON b.party_type = a.party_type AND b.name = a.name AND b.filing_date < a.filing_date
+  WHERE a.name <> '' GROUP BY ALL HAVING count(DISTINCT a.party_type) = 2
+)
+SELECT ucid, previous_ucid, CAST(filing_date - previous_date AS INTEGER) AS days_between, previous_closed
+FROM shared QUALIFY row_number() OVER (PARTITION BY ucid ORDER BY previous_date DESC, previous_ucid) = 1"""
