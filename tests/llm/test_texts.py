@@ -50,12 +50,14 @@ def test_exact_copies_with_odd_ids(odd_ids, no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("at_once", [5_000, 3])
-def test_benchmark_words_are_found(spark, docs, pairs, at_once, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+@pytest.mark.parametrize("scans", [1, 3])
+def test_benchmark_words_are_found(spark, docs, pairs, scans, monkeypatch):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = [t for _, t in pairs if len(t) > 300]
     items = [(1, long[0][20:200].upper()), (2, long[3][:90]), (10, "One, TWO!"), (4, None), (5, "..."), (6, long[8]), (6, "not in any text"), (None, long[9][:99])]
+    if scans > 1:
+        words = sum(len(word.findall(lower(t or ""))) for _, t in items)
+        monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", max(20, words // scans))
     windows = defaultdict(set)
     for i, t in items:
         w = word.findall(lower(t or ""))
@@ -75,6 +77,23 @@ def test_benchmark_words_are_found(spark, docs, pairs, at_once, monkeypatch):
         assert marked == [w[k] for k in sorted(hit)]
 
 
+def test_benchmark_of_more_words_than_characters_exist(spark):
+    """Every word is a number that occurs once, so that a passage is an item's if its numbers follow each other there."""
+    size, count = 1_000, 1_250
+    items = spark.range(count).selectExpr("id AS item_id", f"concat_ws(' ', transform(sequence(id * {size}, id * {size} + {size - 1}), x -> concat('w', x))) AS text")
+    starts = [0, 995, 299_990, 299_996, 777_123, 1_249_980]
+    texts = [(k, " ".join(["other"] * 3 + [f"W{n}" for n in range(k, k + 14)])) for k in starts] + [(-1, "w1 w3 w5"), (-2, None), (-3, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    expected = {-1: ([], []), -2: ([], []), -3: ([], [])}
+    for k in starts:
+        first = [n for n in range(k, k + 5) if n // size == (n + 9) // size]
+        expected[k] = (sorted({n + i - k + 3 for n in first for i in range(10)}), sorted({str(n // size) for n in first}))
+    found = decontamination.benchmark_passages(docs, items).collect()
+    assert {r.doc_id: (r.hits, r.items) for r in found} == expected
+    kept = decontamination.drop_contaminated(docs, items)
+    assert {r.doc_id for r in kept.collect()} == {k for k, (hits, _) in expected.items() if not hits}
+
+
 def test_short_items_only_count_against_short_texts(spark):
     """Benchmark items and documents are made up for this test."""
     long = "which river runs past the old mill before it meets the sea"
