@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.sources.scratch import saved
 
-def _recurring_names(parties: DataFrame, cases: DataFrame, party_type: str) -> DataFrame:
+
+def _recurring_names(names: DataFrame, party_type: str) -> DataFrame:
     """Per case, the names of its parties of one type that cases of other days have, too."""
-    name = F.btrim(F.lower("name"), F.lit(" \t\r\n"))
-    names = (parties.where(F.col("party_type") == party_type)
-             .select("ucid", name.alias("name")).where("name != ''").distinct()
-             .join(cases.select("ucid", "filing_date"), on="ucid"))
+    names = names.where(F.col("party_type") == party_type).drop("party_type")
     recurring = (names.groupBy("name").agg(F.min("filing_date").alias("first"), F.max("filing_date").alias("last"))
                  .where("first < last").select("name"))
     return names.join(recurring, on="name", how="left_semi").withColumnRenamed("name", party_type)
@@ -28,15 +27,19 @@ def refiled_cases(index: DataFrame, parties: DataFrame) -> DataFrame:
     and a case looks up the day before its own, so a pair of names that very many cases
     share costs a row per day and not one per pair of cases.
     """
+    pair = ["plaintiff", "defendant"]
     cases = index.where(F.col("filing_date").isNotNull()).select("ucid", "filing_date", "is_closed")
-    names = ["plaintiff", "defendant"]
-    suits = (_recurring_names(parties, cases, "plaintiff")
-             .join(_recurring_names(parties, cases, "defendant").drop("filing_date"), on="ucid")
-             .join(cases.select("ucid", "is_closed"), on="ucid"))
-    days = suits.groupBy(*names, "filing_date").agg(F.min(F.struct("ucid", "is_closed")).alias("suit"))
-    before = F.lag(F.struct("filing_date", "suit")).over(Window.partitionBy(*names).orderBy("filing_date"))
-    earlier = days.select(*names, "filing_date", before.alias("before")).where("before IS NOT NULL")
+    name = F.btrim(F.lower("name"), F.lit(" \t\r\n"))
+    names = (parties.where(F.col("party_type").isin(*pair)).select("ucid", "party_type", name.alias("name"))
+             .where("name != ''").distinct().join(cases, on="ucid"))
+    # Read several times below; the documents are only read for it once.
+    names = saved(names, "party-names")
+    suits = _recurring_names(names, "plaintiff").join(
+        _recurring_names(names, "defendant").select("ucid", "defendant"), on="ucid")
+    days = suits.groupBy(*pair, "filing_date").agg(F.min(F.struct("ucid", "is_closed")).alias("suit"))
+    before = F.lag(F.struct("filing_date", "suit")).over(Window.partitionBy(*pair).orderBy("filing_date"))
+    earlier = days.select(*pair, "filing_date", before.alias("before")).where("before IS NOT NULL")
     nearest = F.min(F.struct(F.date_diff("filing_date", "before.filing_date").alias("days"), "before.suit"))
-    return (suits.join(earlier, on=[*names, "filing_date"]).groupBy("ucid").agg(nearest.alias("n"))
+    return (suits.join(earlier, on=[*pair, "filing_date"]).groupBy("ucid").agg(nearest.alias("n"))
             .select("ucid", F.col("n.suit.ucid").alias("previous_ucid"), F.col("n.days").alias("days_between"),
                     F.col("n.suit.is_closed").alias("previous_closed")))

@@ -16,7 +16,9 @@ from docketlens.operators import commissions as commission_ops
 from docketlens.operators import judges as judge_ops
 from docketlens.operators import scope as scope_ops
 from docketlens.operators.cases import parse_dates_strict
-from docketlens.operators.events import case_event_timing
+from docketlens.operators.events import case_event_timing, case_pathways
+from docketlens.operators.refilings import refiled_cases
+from docketlens.operators.reports import caseload_coverage, pending_cases_by_month
 from docketlens.plans import cases as case_plans
 from docketlens.sources import store
 
@@ -389,3 +391,55 @@ def test_names_end_the_text_of_a_mention(spark):
     bios = spark.createDataFrame([(7, "Ann", "Lee"), (8, "ann", "LEE"), (9, " ", "")], "nid long, first_name string, last_name string")
     found = judge_ops.unlinked_mention_candidates(mentions, crosswalk, bios).collect()
     assert sorted(tuple(r) for r in found) == [(1, "c", 7, 2), (1, "c", 8, 2)]
+
+
+def test_pathways_follow_positions_and_name_each_event_once(spark):
+    def docket(*texts):
+        return [{"date_filed": None, "ind": None, "docket_text": text} for text in texts]
+
+    rows = [_doc("a", docket=docket("Judgment and ANSWER", None, "settlement", "answer"), filing_date="2016-01-01", terminating_date="2016-01-11"),
+            _doc("b", docket=docket("answers", "x", "answer, judgment", "Settlement."), filing_date="2016-01-01"),
+            _doc("c", docket=docket("unanswered")), _doc("d", docket=[]), _doc("e", case_flags=["CLOSED"])]
+    got = {tuple(r) for r in case_pathways(_docs(spark, rows), scope_ops.Scope()).collect()}
+    assert got == {("answer > judgment > settlement", 2, 1, 10.0), ("", 3, 1, None)}
+
+
+def _index(spark, rows):
+    return spark.createDataFrame(rows, "ucid string, court string, case_type string, filing_date date, terminating_date date, is_closed boolean")
+
+
+def test_backlog_counts_cases_until_the_day_before_they_end(spark):
+    rows = [("a", "x", "cv", D(2019, 1, 31), D(2019, 3, 31), True), ("b", "x", "cv", D(2019, 1, 5), None, False),
+            ("c", "x", "cr", D(2019, 1, 5), None, True), ("d", "x", "cr", D(2019, 3, 5), D(2019, 2, 1), True),
+            ("e", "x", None, D(2019, 3, 1), D(2019, 3, 2), True), ("f", "x", "cv", None, D(2018, 1, 1), True)]
+    index = _index(spark, rows)
+    assert {tuple(r) for r in pending_cases_by_month(index).collect()} == {
+        ("x", D(2019, 1, 1), 3, 0, 2), ("x", D(2019, 2, 1), 0, 1, 2), ("x", D(2019, 3, 1), 2, 2, 1)}
+    courts = spark.createDataFrame([("x", 4, 0), ("y", None, 7)], "court string, pending_cases_civil long, pending_cases_criminal long")
+    covered = {day: {tuple(r) for r in caseload_coverage(index, courts, day).collect()} for day in (D(2019, 3, 30), D(2019, 3, 31))}
+    assert covered[D(2019, 3, 30)] == {("x", 2, 0, 4, 0, 0.5, None), ("y", 0, 0, None, 7, None, 0.0)}
+    assert covered[D(2019, 3, 31)] == {("x", 1, 0, 4, 0, 0.25, None), ("y", 0, 0, None, 7, None, 0.0)}
+
+
+def test_judges_act_on_entries_that_exist(spark):
+    mentions = spark.createDataFrame(
+        [("a", "J1", "line_entry", 0), ("a", "J1", "line_entry", 0), ("a", "J1", "line_entry", 2), ("a", "J2", "line_entry", 2),
+         ("a", "J3", "line_entry", 1), ("a", "J3", "line_entry", 9), ("a", None, "line_entry", 2), ("a", "J4", "header_metadata", 2)],
+        "ucid string, sjid string, docket_source string, docket_index int")
+    entries = spark.createDataFrame([("a", 0, D(2020, 5, 1)), ("a", 1, None), ("a", 2, D(2020, 1, 1))], "ucid string, entry_pos int, date_filed date")
+    assigned = spark.createDataFrame([("a", "J2")], "ucid string, sjid string")
+    got = {tuple(r) for r in judge_ops.judge_docket_activity(mentions, entries, assigned).collect()}
+    assert got == {("a", "J1", 2, 0, 2, D(2020, 1, 1), D(2020, 5, 1), False, True),
+                   ("a", "J2", 1, 2, 2, D(2020, 1, 1), D(2020, 1, 1), True, True),
+                   ("a", "J3", 1, 1, 1, None, None, False, False)}
+
+
+def test_a_suit_follows_the_latest_one_between_the_same_names(spark, scratch):
+    days = {"a": D(2019, 1, 1), "b": D(2019, 2, 1), "c": D(2019, 2, 1), "d": D(2019, 3, 1), "swapped": D(2019, 4, 1), "undated": None}
+    index = _index(spark, [(ucid, "x", "cv", day, None, ucid == "b") for ucid, day in days.items()])
+    sides = {ucid: (" Ann Oak\t", "ACME") for ucid in days} | {"swapped": ("acme", "ann oak")}
+    rows = [(ucid, name, kind) for ucid, names in sides.items() for name, kind in zip(names, ("plaintiff", "defendant"))]
+    rows += [(ucid, name, "plaintiff") for ucid in days for name in (None, " ")] + [("d", "ann oak", "plaintiff")]
+    parties = spark.createDataFrame(rows, "ucid string, name string, party_type string")
+    assert {tuple(r) for r in refiled_cases(index, parties).collect()} == {
+        ("b", "a", 31, False), ("c", "a", 31, False), ("d", "b", 28, True)}
