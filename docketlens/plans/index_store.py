@@ -137,6 +137,6 @@ def ingest_case_files(spark: SparkSession, folder: str, index_path: str, court_d
     ``quarantine_path``.  Returns the stored index; ingesting a folder again
     changes nothing.
     """
-    store.write_table(files.unusable_case_files(spark, folder), quarantine_path)
-    docs = files.read_case_json(spark, folder, multiline=True, corrupt_records=True)
+    docs, unusable = files.parsed_case_files(spark, folder)
+    store.write_table(unusable, quarantine_path)
     return upsert_global_index(spark, index_path, docs, court_dim, buckets)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from docketlens import schemas
 from docketlens.functions.dates import trim_white_space, with_parsed_dates
+from docketlens.session import scratch_folder
 
 CORRUPT_RECORD = "_corrupt_record"
 FILE_PATH = "_file_path"
@@ -24,6 +25,9 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
 # Read-side null marker that never occurs in text, so that only fields with no
 # value at all (not even quotes) read as null.
 NO_NULL_MARKER = "\u0000"
+# For folders of very many small files: opening one counts as 64 KB of a task's share (else 4 MB),
+# and the listing leaves out which hosts hold each file.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k", "spark.sql.sources.ignoreDataLocality": "true"}
 
 
 def _case_json(spark: SparkSession, path: str, extra_fields: T.StructType | None = None,
@@ -85,6 +89,22 @@ def corrupt_case_json(spark: SparkSession, path: str, multiline: bool = False) -
     return _case_json(spark, path, multiline=multiline).where(_unusable()).drop(FILE_PATH)
 
 
+def parsed_case_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The usable documents below ``path``, one per file, and the paths of all other files.
+
+    The folder is listed and its files are parsed once; the result is kept in the shared
+    scratch space.  A task reads many small files, so that the driver hears from few tasks.
+    """
+    reader = spark.newSession()
+    for name, value in SMALL_FILES.items():
+        reader.conf.set(name, value)
+    docs, folder = _case_json(reader, path, multiline=True), scratch_folder(spark, "case-files")
+    docs.write.parquet(folder)
+    parsed = spark.read.schema(docs.schema).parquet(folder)
+    return (parsed.where(~_unusable()).drop(CORRUPT_RECORD, FILE_PATH),
+            parsed.where(_unusable()).select(F.col(FILE_PATH).alias("path")))
+
+
 def unusable_case_files(spark: SparkSession, path: str) -> DataFrame:
     """Paths of the files below ``path`` that ``read_case_json`` sets aside, one document per file."""
     return _case_json(spark, path, multiline=True).where(_unusable()).select(F.col(FILE_PATH).alias("path"))

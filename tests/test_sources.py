@@ -167,3 +167,17 @@ def test_a_file_with_more_than_one_object_is_unusable(spark, scratch, rest):
     with open(os.path.join(folder, "doc.json"), "w") as fh:
         fh.write('{"ucid": "made up", "court": "aaxd"}' + rest)
     assert files.unusable_case_files(spark, folder).count() == 1
+
+
+def test_a_folder_of_small_files_is_parsed_once_in_few_tasks(spark, scratch):
+    folder = _folder(scratch, "json-small")
+    for n in range(400):
+        with open(os.path.join(folder, f"{n}.json"), "w") as fh:
+            fh.write(f'{{"ucid": "made up {n}",\n "court": "aaxd"}}' if n else "no document")
+    opening = spark.conf.get("spark.sql.files.openCostInBytes")
+    docs, unusable = files.parsed_case_files(spark, folder)
+    assert docs.select("ucid").distinct().count() == 399
+    assert [os.path.basename(r.path) for r in unusable.collect()] == ["0.json"]
+    assert docs.columns == files.read_case_json(spark, folder, multiline=True, corrupt_records=True).columns
+    assert len(docs.inputFiles()) <= 5
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == opening
