@@ -18,7 +18,8 @@ one regular-expression pass rewrites a text into its fields in a fixed order
 ``with_parsed_dates`` then types the fields in one narrow projection and
 builds the value in the next, so each field is computed once per value and
 the generated code stays small enough for the JIT compiler; all of it stays
-inside the JVM.
+inside the JVM.  Texts in plain ISO form, by far the most, are cast as they are and
+skip those steps.
 
 With ``strict=True`` the same shapes apply but a non-null value that does
 not parse stops the job, for re-typing stored text that must be valid.
@@ -67,6 +68,8 @@ _FIELD_GROUPS = {
 }
 FIELDS = list(_FIELD_GROUPS)
 _REPLACEMENT = "|".join("".join(f"${g}" for g in groups) for groups in _FIELD_GROUPS.values())
+# ISO texts with two-digit fields, in years that are all accepted: a cast reads them alike.
+_PLAIN_ISO = r"^(?:1[7-9]|2[01])\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # The characters Java's ``\s`` matches: space, tab, line feed, vertical tab,
 # form feed, carriage return.
@@ -164,9 +167,9 @@ def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
     """Add or replace columns parsed leniently from text.
 
     ``specs`` maps an output name to ``(text column, "date" | "timestamp")``.
-    Three projections: the texts are split into fields, the fields typed, and
-    the values built, so each step runs once per value.  With ``strict`` a
-    non-null text that does not parse stops the job.
+    Four projections: plain ISO texts are cast, the others are split into fields,
+    the fields typed, and the values built, so each step runs once per value.  With
+    ``strict`` a non-null text that does not parse stops the job.
     """
     keys = {name: i for i, name in enumerate(specs)}
 
@@ -175,8 +178,12 @@ def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
 
     texts = df.select("*", *[text.alias(staged(name, "text"))
                              for name, (text, _) in specs.items()])
-    split = texts.select("*", *[date_parts(F.col(staged(name, "text"))).alias(staged(name, "parts"))
-                                for name in specs])
+    plain = texts.select("*", *[
+        F.when(F.col(staged(name, "text")).rlike(_PLAIN_ISO), F.col(staged(name, "text")).try_cast("timestamp_ntz"))
+        .alias(staged(name, "plain")) for name in specs])
+    split = plain.select("*", *[
+        F.when(F.col(staged(name, "plain")).isNull(), date_parts(F.col(staged(name, "text"))))
+        .alias(staged(name, "parts")) for name in specs])
     typed_fields = split.select("*", *[
         F.expr(sql).alias(staged(name, field))
         for name in specs
@@ -185,6 +192,7 @@ def with_parsed_dates(df: DataFrame, specs: dict[str, tuple[Column, str]],
     def value(name: str) -> Column:
         built = F.expr(timestamp_sql({field: f"`{staged(name, field)}`"
                                       for field in TYPED_FIELDS}))
+        built = F.coalesce(F.col(staged(name, "plain")), built)
         kind = specs[name][1]
         if kind == "date":
             built = F.to_date(built)

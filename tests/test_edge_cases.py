@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from docketlens import schemas
+from docketlens.functions import dates
 from docketlens.functions.dates import with_parsed_dates
 from docketlens.operators import cases as case_ops
 from docketlens.operators import commissions as commission_ops
@@ -443,3 +444,11 @@ def test_a_suit_follows_the_latest_one_between_the_same_names(spark, scratch):
     parties = spark.createDataFrame(rows, "ucid string, name string, party_type string")
     assert {tuple(r) for r in refiled_cases(index, parties).collect()} == {
         ("b", "a", 31, False), ("c", "a", 31, False), ("d", "b", 28, True)}
+
+
+def test_plain_iso_texts_are_not_split_into_fields(spark, monkeypatch):
+    monkeypatch.setattr(dates, "date_parts", lambda c: F.raise_error(F.concat(F.lit("split: "), c)).cast("array<string>"))
+    texts = {"2016-03-04": dt.datetime(2016, 3, 4), "1700-01-01 23:59:59": dt.datetime(1700, 1, 1, 23, 59, 59),
+             "2199-12-31T01:02:03.5": dt.datetime(2199, 12, 31, 1, 2, 3, 500000)}
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert dict(dates.with_parsed_dates(df, {"ts": (F.col("s"), "timestamp")}).select("s", "ts").collect()) == texts
